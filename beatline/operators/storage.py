@@ -8,6 +8,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +34,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder as configured, without Spark's per-application suffix.
+
+    Spark checkpoints into `<dir>/<application id>`; durable job outputs go
+    to `<dir>` itself so that a restarted application finds them again.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder for one job's durable outputs, under the checkpoint folder.
+    """A stable folder for one job's durable outputs under the shared root."""
+    return "/".join([shared_root(spark), "beatline", *parts])
+
+
+def source_work_dir(spark: SparkSession, job: str, source: str) -> str:
+    """`work_dir` for a job's outputs derived from one input folder.
 
-    The checkpoint folder is made per application by Spark, so jobs that must
-    resume across applications (streams, upserts) are given an explicit
-    `out_dir` by their callers; this default suits a single application.
+    Outputs of different inputs never share a folder, so a job that resumes
+    from what it finds never mistakes another input's results for its own.
     """
-    return "/".join([checkpoint_dir(spark).rstrip("/"), "beatline", *parts])
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_dir(spark, job, digest)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

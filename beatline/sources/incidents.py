@@ -136,10 +136,9 @@ def all_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return drop_header_rows(read_releases(spark, sf_dir, tagged=True))
 
 
-def typed_columns() -> list[Column]:
-    """The analysis-ready typed projection of an incident row."""
-    return [
-        F.col("dr_no"),
+def typed_columns(with_id: bool = True) -> list[Column]:
+    """The analysis-ready typed projection of an incident row (dr_no first)."""
+    return [F.col("dr_no")] * with_id + [
         parse_stamp("date_rptd").alias("date_rptd"),
         parse_stamp("date_occ").alias("date_occ"),
         parse_int("time_occ").alias("time_occ"),
