@@ -210,6 +210,17 @@ def located_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return located(clean_reports(spark, sf_dir))
 
 
+def location_grid_heatmap(spark: SparkSession, sf_dir: str, cells_per_degree: int = 64) -> DataFrame:
+    """Located reports per grid cell (1/cells_per_degree degree) and occurrence year."""
+    g = float(cells_per_degree)
+    pts = located_reports(spark, sf_dir)
+    return pts.groupBy(
+        F.floor(F.col("px") * g).alias("cell_x"),
+        F.floor(F.col("py") * g).alias("cell_y"),
+        F.year(parse_stamp("date_occ")).alias("year"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def incidents_per_block(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Located reports strictly inside each census block (any city)."""
     blocks = distinct_blocks(block_features(spark, sf_dir).filter(F.col("polygons").isNotNull()))
@@ -309,6 +320,7 @@ __all__ = [
     "community_areas_km2",
     "zip_block_pairs",
     "block_income_coverage",
+    "location_grid_heatmap",
     "points_in_regions",
     "points_inside_any",
 ]

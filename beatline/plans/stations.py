@@ -73,14 +73,14 @@ def nearest_station_mismatch(spark: SparkSession, sf_dir: str, radius_m: float =
     own = with_own_station(pts, stations, radius_m).filter(F.col("distance_km").isNotNull())
     nearest = F.array_min(
         F.transform(
-            station_list(stations),
+            F.col("_stations"),
             lambda s: F.struct(
                 haversine_km(F.col("px"), F.col("py"), s["lon"], s["lat"], radius_m).alias("d"),
                 s["division"].alias("division"),
             ),
         )
     )
-    scored = own.withColumn("_near", nearest)
+    scored = own.withColumn("_stations", station_list(stations)).withColumn("_near", nearest)
     return scored.groupBy("area_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_near.division") != F.upper(F.col("area_name"))).alias("n_mismatch"),

@@ -165,3 +165,13 @@ def with_point(df: DataFrame) -> DataFrame:
 def located(df: DataFrame) -> DataFrame:
     """Rows with a usable point, as `px` (longitude) and `py` (latitude)."""
     return with_point(df).filter(F.col("px").isNotNull() & F.col("py").isNotNull())
+
+
+def clean_reports_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """`clean_reports` plus `release`: the earliest release that holds each row.
+
+    The same single whole-row aggregation as plain de-duplication, carrying
+    the smallest release tag along.
+    """
+    tagged = drop_header_rows(read_releases(spark, sf_dir, tagged=True))
+    return tagged.groupBy(*INCIDENT_COLUMNS).agg(F.min("release").alias("release"))
