@@ -25,8 +25,6 @@ from beatline.operators.ranking import rank_within, top_k, top_n_per_group
 from beatline.sources.dimensions import descent_labels, label_descent
 from beatline.sources.incidents import clean_reports
 
-CLOSED = is_closed("status_desc")
-
 
 def _occ_year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", F.year(parse_stamp("date_occ")))
@@ -43,7 +41,7 @@ def closure_rates(reports: DataFrame) -> DataFrame:
         _occ_year(reports)
         .filter(F.col("year").isNotNull())
         .groupBy("year", "area_name")
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(CLOSED).alias("closed"))
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_closed("status_desc")).alias("closed"))
         .withColumn("closed_pct", F.col("closed") * 100.0 / F.col("total"))
     )
 
@@ -105,7 +103,7 @@ def monthly_incidents_by_division(spark: SparkSession, sf_dir: str) -> DataFrame
     """
     reports = clean_reports(spark, sf_dir).withColumn("_occ", parse_stamp("date_occ")).filter(F.col("_occ").isNotNull())
     monthly = reports.groupBy("area_name", F.trunc(F.to_date("_occ"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(CLOSED).alias("n_closed")
+        F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("n_closed")
     )
     span = monthly.groupBy("area_name").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
     calendar = span.select(
@@ -210,7 +208,7 @@ def weapon_share_by_offence(spark: SparkSession, sf_dir: str) -> DataFrame:
 def premise_offence_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report and closed counts for every premise and offence class pair."""
     return clean_reports(spark, sf_dir).groupBy("premis_cd", "part_1_2").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(CLOSED).alias("n_closed")
+        F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("n_closed")
     )
 
 
@@ -263,6 +261,6 @@ def weekday_closure_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     weekday = ((F.dayofweek("_occ") + 5) % 7 + 1).cast("int")
     return (
         r.groupBy("part_1_2", weekday.alias("weekday"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(CLOSED).alias("closed"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("closed"))
         .withColumn("closed_pct", F.col("closed") * 100.0 / F.col("n"))
     )

@@ -65,7 +65,9 @@ def _stream_source(sf_dir: str) -> str:
 
 # --- typed, de-duplicated ingest -------------------------------------------
 
-INGEST_COLUMNS = [
+def ingest_columns() -> list:
+    """The typed projection kept by the streaming ingest."""
+    return [
     F.col("dr_no"),
     parse_stamp("date_occ").alias("date_occ"),
     parse_stamp("date_rptd").alias("date_rptd"),
@@ -75,7 +77,7 @@ INGEST_COLUMNS = [
     parse_int("vict_age").alias("vict_age"),
     coordinate("lat").alias("lat"),
     coordinate("lon").alias("lon"),
-]
+    ]
 
 
 def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int | None = None) -> None:
@@ -91,7 +93,7 @@ def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int | N
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         header = is_header_row()
-        batch.filter(~header).select(*INGEST_COLUMNS).write.mode("overwrite").parquet(
+        batch.filter(~header).select(*ingest_columns()).write.mode("overwrite").parquet(
             f"{base}/table/batch_id={batch_id}"
         )
         batch.filter(header).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
