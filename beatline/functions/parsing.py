@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Report and occurrence stamps look like "03/15/2014 12:00:00 AM".
-STAMP_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+# Report and occurrence stamps look like "03/15/2014 12:00:00 AM": fixed
+# positions, two-digit fields, a 12-hour clock.
+STAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
 
 INT_PATTERN = r"^[+-]?\d+$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -28,19 +29,18 @@ def parse_stamp(c: Column | str) -> Column:
     """Parse `MM/dd/yyyy hh:mm:ss AM|PM` into a zone-less timestamp.
 
     12 AM is midnight and 12 PM is noon.  Anything else, including impossible
-    calendar days such as 02/30, gives NULL.
+    calendar days such as 02/30, gives NULL.  One pattern test guards the
+    fixed-position fields, which are then cut out by position.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, STAMP_PATTERN, i).try_cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
-    hour12 = part(4)
-    hour24 = (hour12 % 12) + F.when(F.regexp_extract(c, STAMP_PATTERN, 7) == "PM", 12).otherwise(0)
-    valid = c.rlike(STAMP_PATTERN) & hour12.between(1, 12)
+    hour = field(12, 2) % 12 + F.when(F.substring(c, 21, 2) == "PM", 12).otherwise(0)
     return F.when(
-        valid,
-        F.try_make_timestamp_ntz(part(3), part(1), part(2), hour24, part(5), part(6)),
+        c.rlike(STAMP_PATTERN),
+        F.try_make_timestamp_ntz(field(7, 4), field(1, 2), field(4, 2), hour, field(15, 2), field(18, 2)),
     )
 
 

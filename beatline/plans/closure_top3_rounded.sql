@@ -14,8 +14,7 @@ stamped AS (
         area_name,
         status_desc,
         CASE
-            WHEN date_occ RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (AM|PM)$'
-                 AND try_cast(substr(date_occ, 12, 2) AS INT) BETWEEN 1 AND 12
+            WHEN date_occ RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$'
             THEN year(try_make_timestamp_ntz(
                 try_cast(substr(date_occ, 7, 4) AS INT),
                 try_cast(substr(date_occ, 1, 2) AS INT),

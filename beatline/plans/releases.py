@@ -24,6 +24,7 @@ from beatline.sources.incidents import (
     is_header_row,
     read_release,
     read_releases,
+    row_key,
     typed_columns,
     with_point,
 )
@@ -87,10 +88,10 @@ def _row_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
     One shuffle on the whole row; later steps aggregate this much smaller table.
     """
     tagged = read_releases(spark, sf_dir, tagged=True)
-    return tagged.groupBy(*INCIDENT_COLUMNS).agg(
+    return tagged.groupBy(row_key()).agg(
         F.count_if(F.col("release") == "2010s").alias("n_2010s"),
         F.count_if(F.col("release") == "2020s").alias("n_2020s"),
-    )
+    ).select("_row.*", "n_2010s", "n_2020s")
 
 
 def release_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

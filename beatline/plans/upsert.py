@@ -53,7 +53,7 @@ def apply_release(spark: SparkSession, base: str, tag: str, rows: DataFrame) ->
         old_versions = spark.read.parquet(f"{base}/versions/v{k}")
         kept = old_state.join(chosen.select("dr_no"), "dr_no", "left_anti")
         state = kept.unionByName(chosen)
-        versions = old_versions.unionByName(incoming).dropDuplicates()
+        versions = distinct_reports(old_versions.unionByName(incoming))
     state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{base}/state/v{k + 1}")
     versions.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{base}/versions/v{k + 1}")
     write_text_file(spark, f"{base}/applied.txt", "\n".join([*done, tag]) + "\n")

@@ -115,6 +115,16 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
     return df.filter(~is_header_row())
 
 
+def row_key() -> Column:
+    """The whole export row as one struct value (NULL fields compare equal).
+
+    Grouping on one struct key instead of 28 separate string keys keeps the
+    generated aggregation code small enough for the JIT, which makes
+    whole-row de-duplication several times faster.
+    """
+    return F.struct(*INCIDENT_COLUMNS).alias("_row")
+
+
 def distinct_reports(df: DataFrame) -> DataFrame:
     """Rows equal in all 28 fields (NULL equal to NULL) kept once.
 
@@ -122,7 +132,7 @@ def distinct_reports(df: DataFrame) -> DataFrame:
     partial aggregation removes repeats inside each input split before the
     shuffle.
     """
-    return df.select(*INCIDENT_COLUMNS).dropDuplicates()
+    return df.select(row_key()).distinct().select("_row.*")
 
 
 def clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,4 +184,4 @@ def clean_reports_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
     the smallest release tag along.
     """
     tagged = drop_header_rows(read_releases(spark, sf_dir, tagged=True))
-    return tagged.groupBy(*INCIDENT_COLUMNS).agg(F.min("release").alias("release"))
+    return tagged.groupBy(row_key()).agg(F.min("release").alias("release")).select("_row.*", "release")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.parsing import coordinate, is_closed, parse_int, parse_stamp
 from beatline.operators.storage import source_work_dir
-from beatline.sources.incidents import INCIDENT_COLUMNS, INCIDENT_SCHEMA, RELEASES, is_header_row
+from beatline.sources.incidents import INCIDENT_COLUMNS, INCIDENT_SCHEMA, RELEASES, is_header_row, row_key
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -42,6 +42,11 @@ def incident_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(folder).select(*INCIDENT_COLUMNS)
 
 
+def _distinct_stream(rows: DataFrame) -> DataFrame:
+    """Streaming de-duplication on the whole row, held as one struct state key."""
+    return rows.select(row_key()).dropDuplicates(["_row"]).select("_row.*")
+
+
 def use_scalable_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off-heap, spills to local disk, snapshots
     to the checkpoint) unless the session already chose a provider."""
@@ -88,7 +93,7 @@ def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int | N
     base/checkpoint  stream progress and de-duplication state
     """
     use_scalable_state(spark)
-    rows = incident_stream(spark, source, files_per_batch).dropDuplicates()
+    rows = _distinct_stream(incident_stream(spark, source, files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -120,7 +125,7 @@ def daily_counts(spark: SparkSession, source: str, base: str, files_per_batch: i
     updates its old day; nothing is dropped for lateness.
     """
     use_scalable_state(spark)
-    rows = incident_stream(spark, source, files_per_batch).dropDuplicates().filter(~is_header_row())
+    rows = _distinct_stream(incident_stream(spark, source, files_per_batch)).filter(~is_header_row())
     days = rows.select(
         "area_name", F.to_date(parse_stamp("date_occ")).alias("day"), is_closed("status_desc").alias("_closed")
     ).filter(F.col("day").isNotNull())
@@ -162,7 +167,7 @@ def late_alerts(
     are emitted exactly once across restarts.
     """
     use_scalable_state(spark)
-    rows = incident_stream(spark, source, files_per_batch).dropDuplicates().filter(~is_header_row())
+    rows = _distinct_stream(incident_stream(spark, source, files_per_batch)).filter(~is_header_row())
     d = rows.select(
         "dr_no",
         "area_name",
