@@ -3,11 +3,15 @@
 -- The set union keeps identical rows once; an occurrence stamp that is not a
 -- real `MM/dd/yyyy hh:mm:ss AM|PM` time gives a NULL year, which is ranked as
 -- a group of its own.  Shares are rounded half up to two decimals before
--- ranking; ties go to the division name, ascending.
+-- ranking; ties go to the division name, ascending.  The union compares
+-- whole rows as one struct value, which Spark aggregates much faster than 28
+-- separate key columns.
 WITH reports AS (
-    SELECT * FROM incidents_2010s
-    UNION
-    SELECT * FROM incidents_2020s
+    SELECT r.* FROM (
+        SELECT struct(*) AS r FROM incidents_2010s
+        UNION
+        SELECT struct(*) AS r FROM incidents_2020s
+    )
 ),
 stamped AS (
     SELECT
