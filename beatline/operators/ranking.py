@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.functions.parsing import parse_int
+
 
 def rank_within(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Number the rows of each partition 1, 2, 3, ... in `order` (no shared ranks)."""
@@ -50,3 +52,9 @@ def top_and_bottom(
     high = top_k(rows, [F.col(measure).desc(), F.col(tie).asc()], k, position).withColumn(tier, F.lit("highest"))
     low = top_k(rows, [F.col(measure).asc(), F.col(tie).asc()], k, position).withColumn(tier, F.lit("lowest"))
     return high.unionByName(low)
+
+
+def order_by_number(df: DataFrame, col: str, ascending: bool = False) -> DataFrame:
+    """Sort by a text column's integer value; unreadable text sorts last."""
+    v = parse_int(col)
+    return df.orderBy(v.asc_nulls_last() if ascending else v.desc_nulls_last())

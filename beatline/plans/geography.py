@@ -178,10 +178,17 @@ def community_areas_km2(boundary: DataFrame, radius_m: float = EARTH_RADIUS_M) -
     )
 
 
-def zip_block_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every block row paired with each ZIP income row of its ZIP code."""
+def zip_block_pairs(spark: SparkSession, sf_dir: str, hint: str | None = None) -> DataFrame:
+    """Every block row paired with each ZIP income row of its ZIP code.
+
+    `hint` optionally forces a join strategy on the income side
+    ('broadcast', 'merge', 'shuffle_hash' or 'shuffle_replicate_nl'); the
+    rows are the same whichever strategy runs.
+    """
     blocks = block_features(spark, sf_dir)
     z = zip_incomes(spark, sf_dir)
+    if hint:
+        z = z.hint(hint)
     return blocks.join(z, blocks["zcta10"] == z["zip_code"], "inner")
 
 

@@ -88,13 +88,13 @@ def closure_top3_from_merged(spark: SparkSession, merged_dir: str, n: int = 3) -
     return _top3(closure_rates(spark.read.parquet(merged_dir).select(*INCIDENT_COLUMNS)), n)
 
 
-def community_income_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+def community_income_profile(spark: SparkSession, sf_dir: str, hint: str | None = None) -> DataFrame:
     """Population, households, mean ZIP income and income per capita per community.
 
     Every block row (any city) pairs with each income row of its ZIP; income
-    is averaged over those pairs, unweighted.
+    is averaged over those pairs, unweighted.  `hint` forces a join strategy.
     """
-    pairs = zip_block_pairs(spark, sf_dir)
+    pairs = zip_block_pairs(spark, sf_dir, hint)
     prof = pairs.groupBy("comm").agg(
         F.sum("pop_2010").alias("population"),
         F.sum("housing10").alias("households"),
