@@ -264,3 +264,22 @@ def weekday_closure_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("closed"))
         .withColumn("closed_pct", F.col("closed") * 100.0 / F.col("n"))
     )
+
+
+def cross_street_intersections(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
+    """The n street intersections with most reports in each division.
+
+    A report names an intersection when its cross street is present; the
+    intersection is the normalised location and cross street, ordered so that
+    "A & B" and "B & A" are one place.  Output per division and rank:
+    intersection, n (reports) and years (distinct occurrence years seen).
+    """
+    r = clean_reports(spark, sf_dir).filter(F.col("cross_street").isNotNull())
+    a, b = normalize_address("location"), normalize_address("cross_street")
+    place = F.concat_ws(" & ", F.least(a, b), F.greatest(a, b))
+    counts = r.groupBy("area_name", place.alias("intersection")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct(F.year(parse_stamp("date_occ"))).alias("years"),
+    )
+    top = top_n_per_group(counts, ["area_name"], [F.col("n").desc(), F.col("intersection").asc()], n)
+    return top.select("area_name", F.col("rank").cast("int"), "intersection", "n", "years")

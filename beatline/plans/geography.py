@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
+from beatline.operators.ranking import top_n_per_group
 from beatline.operators.polygons import (
     boundary_measures,
     canonical_edge,
@@ -314,6 +315,32 @@ def community_station_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def division_boundary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each division's reports reach into communities another division mainly serves.
+
+    Located, de-duplicated reports are placed in main-city communities.  A
+    community's main division is the one with most reports inside it (ties
+    by name).  Per division: n_placed (its reports inside some community),
+    n_elsewhere (those inside a community whose main division is another)
+    and elsewhere_pct.
+    """
+    cells = community_cells(block_features(spark, sf_dir), include_null=False)
+    placed = points_in_regions(located_reports(spark, sf_dir).select("area_name", "px", "py"), cells, ["comm"])
+    per = placed.groupBy("comm", "area_name").agg(F.count(F.lit(1)).alias("_n"))
+    main = top_n_per_group(per, ["comm"], [F.col("_n").desc(), F.col("area_name").asc()], 1).select(
+        "comm", F.col("area_name").alias("_main")
+    )
+    joined = per.join(main, "comm")
+    return (
+        joined.groupBy("area_name")
+        .agg(
+            F.sum("_n").alias("n_placed"),
+            F.coalesce(F.sum(F.when(F.col("area_name") != F.col("_main"), F.col("_n"))), F.lit(0)).alias("n_elsewhere"),
+        )
+        .withColumn("elsewhere_pct", F.col("n_elsewhere") * 100.0 / F.col("n_placed"))
+    )
+
+
 __all__ = [
     "CELLS_PER_DEGREE",
     "block_edges",
@@ -328,6 +355,7 @@ __all__ = [
     "zip_block_pairs",
     "block_income_coverage",
     "location_grid_heatmap",
+    "division_boundary_drift",
     "points_in_regions",
     "points_inside_any",
 ]

@@ -258,3 +258,24 @@ def test_city_holes_counted_on_made_up_tiles(spark, monkeypatch):
     assert row.n_holes == 2
     assert row.area_sq_deg == pytest.approx(8.0 + 12.0)
     assert row.perimeter_deg == pytest.approx(12.0 + 4.0 + 16.0 + 8.0)
+
+
+def test_boundary_drift_accounts_for_every_placed_report(spark, sf_tiny):
+    drift = geography.division_boundary_drift(spark, sf_tiny).collect()
+    outside = geography.incidents_outside_city(spark, sf_tiny).collect()
+    placed = {r.area_name: r.n_located - r.n_outside for r in outside}
+    # Reports inside the NULL community are outside every named one.
+    null_comm = {
+        r.area_name: r.n
+        for r in geography.points_in_regions(
+            geography.located_reports(spark, sf_tiny).select("area_name", "px", "py"),
+            geography.community_cells(geography.block_features(spark, sf_tiny)).filter(F.col("comm").isNull()),
+            ["comm"],
+        )
+        .groupBy("area_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    for r in drift:
+        assert r.n_placed == placed[r.area_name] - null_comm.get(r.area_name, 0)
+        assert 0 <= r.n_elsewhere <= r.n_placed
