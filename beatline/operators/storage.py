@@ -61,6 +61,34 @@ def source_work_dir(spark: SparkSession, job: str, source: str) -> str:
     return work_dir(spark, job, digest)
 
 
+def has_shared_root(spark: SparkSession) -> bool:
+    """True when the session names a checkpoint folder for durable outputs."""
+    try:
+        shared_root(spark)
+    except NoCheckpointDir:
+        return False
+    return True
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of every file under `paths`: name, size and modification time.
+
+    Any rewrite, addition or removal of an input file changes the digest, so
+    outputs keyed by it are never reused for changed inputs.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` to the shared checkpoint folder and return the reloaded table."""
     checkpoint_dir(df.sparkSession)

@@ -26,7 +26,7 @@ from beatline.sources.blocks import block_features, city_blocks
 from beatline.sources.dimensions import descent_labels, label_descent
 from beatline.sources.incidents import (
     INCIDENT_COLUMNS,
-    distinct_reports,
+    clean_reports,
     located,
     read_release,
     read_releases,
@@ -51,10 +51,12 @@ def _age_bands(rows: DataFrame, phrase: str) -> DataFrame:
 def age_band_counts(spark: SparkSession, sf_dir: str, phrase: str = ASSAULT_PHRASE) -> DataFrame:
     """Aggravated assaults by victim age band over both releases, identical rows once.
 
-    The phrase filter is pushed below the whole-row de-duplication, so only
-    matching rows are shuffled.
+    Header rows never contain the phrase, so the de-duplicated union without
+    them gives the same rows.  When that union is computed here rather than
+    read from its stored copy, the phrase filter is pushed below the
+    whole-row de-duplication and only matching rows are shuffled.
     """
-    return _age_bands(distinct_reports(read_releases(spark, sf_dir)), phrase)
+    return _age_bands(clean_reports(spark, sf_dir), phrase)
 
 
 def age_band_counts_all_rows(spark: SparkSession, sf_dir: str, phrase: str = ASSAULT_PHRASE) -> DataFrame:
@@ -68,8 +70,11 @@ def _top3(rates: DataFrame, n: int) -> DataFrame:
 
 
 def closure_top3_by_year(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
-    """The n divisions with the highest closed share in each occurrence year."""
-    return _top3(closure_rates(distinct_reports(read_releases(spark, sf_dir))), n)
+    """The n divisions with the highest closed share in each occurrence year.
+
+    Header rows have no valid year, so they drop out either way.
+    """
+    return _top3(closure_rates(clean_reports(spark, sf_dir)), n)
 
 
 def closure_top3_by_year_rounded(spark: SparkSession, sf_dir: str) -> DataFrame:

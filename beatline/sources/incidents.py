@@ -135,10 +135,37 @@ def distinct_reports(df: DataFrame) -> DataFrame:
     return df.select(row_key()).distinct().select("_row.*")
 
 
+def compute_clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The set union of both releases without header rows, as a plan."""
+    return distinct_reports(drop_header_rows(read_releases(spark, sf_dir)))
+
+
 def clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The set union of both releases without header rows: the shared input
-    of most division-level jobs."""
-    return distinct_reports(drop_header_rows(read_releases(spark, sf_dir)))
+    of most jobs.
+
+    With shared storage configured, the union is written once as a Parquet
+    copy named by a fingerprint of the input files, and every later job
+    reads that copy: a columnar scan of only the columns it needs, with no
+    whole-row shuffle.  Changed inputs get a new fingerprint and a new copy;
+    a copy whose write did not finish is rewritten.
+    """
+    from beatline.operators.storage import (
+        has_shared_root,
+        has_success_marker,
+        input_fingerprint,
+        work_dir,
+    )
+
+    if not has_shared_root(spark):
+        return compute_clean_reports(spark, sf_dir)
+    paths = [release_path(sf_dir, tag) for tag in RELEASES]
+    copy = work_dir(spark, "clean_reports", input_fingerprint(spark, paths))
+    if not has_success_marker(spark, copy):
+        for p in paths:
+            read_release_parquet(spark, p)
+        compute_clean_reports(spark, sf_dir).write.mode("overwrite").parquet(copy)
+    return check_incident_schema(spark.read.parquet(copy), copy)
 
 
 def all_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

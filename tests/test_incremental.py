@@ -169,3 +169,21 @@ def test_suite_resumes_without_rerunning(spark, tiny, scratch_dir):
     assert sorted(r.question for r in listed) == sorted(suite.QUESTIONS)
     assert all(r.n_rows > 0 for r in listed)
     assert suite.run_suite(spark, tiny, base) == []
+
+
+def test_stored_union_follows_changed_inputs(spark, tiny, scratch_dir):
+    import pyarrow as pa
+
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    for name in ("incidents_2010s", "incidents_2020s"):
+        shutil.copy(os.path.join(tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    first = clean_reports(spark, folder).count()
+    assert clean_reports(spark, folder).count() == first
+    # Rewrite the newer release with one made-up extra report.
+    t = pq.read_table(os.path.join(folder, "incidents_2020s.parquet"))
+    extra = {c: [None] for c in t.column_names}
+    extra["dr_no"] = ["999999999"]
+    t2 = pa.concat_tables([t, pa.table(extra, schema=t.schema)])
+    pq.write_table(t2, os.path.join(folder, "incidents_2020s.parquet"))
+    assert clean_reports(spark, folder).count() == first + 1
