@@ -89,6 +89,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
 
 
+def fingerprint_work_dir(spark: SparkSession, job: str, paths: list[str]) -> str:
+    """`work_dir` for a job's outputs derived from the files under `paths`.
+
+    Named by the inputs' fingerprint, so a job that resumes from what it finds
+    there never picks up results computed from other or older inputs.
+    """
+    return work_dir(spark, job, input_fingerprint(spark, paths))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` to the shared checkpoint folder and return the reloaded table."""
     checkpoint_dir(df.sparkSession)

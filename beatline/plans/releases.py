@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.parsing import parse_stamp
-from beatline.operators.storage import has_success_marker, source_work_dir
+from beatline.operators.storage import fingerprint_work_dir, has_success_marker, source_work_dir
 from beatline.plans.questions import closure_top3_from_merged
 from beatline.sources.dimensions import zip_incomes
 from beatline.sources.incidents import (
@@ -22,8 +22,10 @@ from beatline.sources.incidents import (
     clean_reports,
     drop_header_rows,
     is_header_row,
+    RELEASES,
     read_release,
     read_releases,
+    release_path,
     row_key,
     typed_columns,
     with_point,
@@ -165,16 +167,21 @@ def read_merged_copy(spark: SparkSession, out_dir: str) -> DataFrame:
     return check_incident_schema(spark.read.parquet(out_dir), out_dir)
 
 
+def merged_copy_dir(spark: SparkSession, sf_dir: str) -> str:
+    """Default folder of the merged copy for the current files of both releases."""
+    return fingerprint_work_dir(spark, "incident_release_merge", [release_path(sf_dir, t) for t in RELEASES])
+
+
 def incident_release_merge(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge both releases into one de-duplicated columnar copy and read it back."""
-    target = out_dir or source_work_dir(spark, "incident_release_merge", sf_dir)
+    target = out_dir or merged_copy_dir(spark, sf_dir)
     write_merged_copy(spark, sf_dir, target)
     return read_merged_copy(spark, target)
 
 
 def closure_top3_from_copy(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The yearly top-three closure ranking computed from the merged copy."""
-    target = out_dir or source_work_dir(spark, "incident_release_merge", sf_dir)
+    target = out_dir or merged_copy_dir(spark, sf_dir)
     if not has_success_marker(spark, target):
         write_merged_copy(spark, sf_dir, target)
     read_merged_copy(spark, target)

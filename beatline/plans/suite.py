@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import has_success_marker, source_work_dir
+from beatline.operators.storage import fingerprint_work_dir, has_success_marker
 from beatline.plans.questions import (
     age_band_counts,
     closure_top3_by_year,
@@ -21,6 +21,9 @@ from beatline.plans.questions import (
 )
 from beatline.plans.stations import station_distance_by_area
 
+# The tables one snapshot of the suite reads.
+SNAPSHOT_TABLES = ["incidents_2010s", "incidents_2020s", "census_blocks", "zip_income", "police_stations", "descent_codes"]
+
 QUESTIONS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "q1_age_bands": age_band_counts,
     "q2_closure_top3": closure_top3_by_year,
@@ -44,7 +47,8 @@ def run_suite(spark: SparkSession, sf_dir: str, base: str) -> list[str]:
 
 def question_suite_run(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Run (or resume) the suite and list each question's table with its row count."""
-    base = base or source_work_dir(spark, "question_suite_run", sf_dir)
+    inputs = [f"{sf_dir}/{name}.parquet" for name in SNAPSHOT_TABLES]
+    base = base or fingerprint_work_dir(spark, "question_suite_run", inputs)
     run_suite(spark, sf_dir, base)
     parts = [
         spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(

@@ -19,8 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import read_text_file, source_work_dir, write_text_file
-from beatline.sources.incidents import INCIDENT_COLUMNS, RELEASES, distinct_reports, drop_header_rows, read_release
+from beatline.operators.storage import fingerprint_work_dir, read_text_file, write_text_file
+from beatline.sources.incidents import (
+    INCIDENT_COLUMNS,
+    RELEASES,
+    distinct_reports,
+    drop_header_rows,
+    read_release,
+    release_path,
+)
 
 STATE_COLUMNS = ["dr_no", "release", *[c for c in INCIDENT_COLUMNS if c != "dr_no"]]
 
@@ -76,7 +83,7 @@ def current_reports(spark: SparkSession, base: str) -> DataFrame:
 
 def current_report_upsert(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Apply the older then the newer release as upserts and return the current table."""
-    base = base or source_work_dir(spark, "current_report_upsert", sf_dir)
+    base = base or fingerprint_work_dir(spark, "current_report_upsert", [release_path(sf_dir, t) for t in RELEASES])
     for tag in RELEASES:
         apply_release(spark, base, tag, read_release(spark, sf_dir, tag))
     return current_reports(spark, base)
