@@ -9,6 +9,7 @@ temporary folder.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        # A single-machine session: its own scratch folder is all the storage
+        # there is.  A cluster session must name shared storage itself.
+        path = tempfile.mkdtemp(prefix="beatline-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     if not path:
         raise NoCheckpointDir(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"

@@ -9,7 +9,7 @@ streams the report side without shuffling it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
@@ -61,19 +61,29 @@ def community_cells(blocks: DataFrame, include_null: bool = True) -> DataFrame:
 def block_feature_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per block feature with typed properties and geometry measures.
 
-    Area is the planar shoelace area in squared degrees, outer rings counted
-    positive and holes negative whatever their direction.
+    Counts are taken from the geometry as written (every coordinate pair,
+    closing repeats included).  Area is the planar shoelace area in squared
+    degrees, outer rings counted positive and holes negative whatever their
+    direction.  All measures are computed inside the row with higher-order
+    functions: no explode, no shuffle.
     """
-    blocks = block_features(spark, sf_dir).withColumn("_row", F.monotonically_increasing_id())
-    rings = ring_measures(explode_rings(blocks, ["_row"]))
-    ring_area = F.when(F.col("ring") == 0, F.abs("signed_area")).otherwise(-F.abs(F.col("signed_area")))
-    measures = rings.groupBy("_row").agg(
-        F.countDistinct("part").cast("int").alias("n_parts"),
-        F.count(F.lit(1)).cast("int").alias("n_rings"),
-        F.sum("n_pts").cast("int").alias("n_vertices"),
-        F.sum(ring_area).alias("area_sq_deg"),
-    )
-    return blocks.join(measures, "_row", "left").select(
+    blocks = block_features(spark, sf_dir)
+    polys = F.col("polygons")
+
+    def ring_area(r: Column) -> Column:
+        n = F.size(r)
+        terms = F.transform(
+            F.sequence(F.lit(0), n - 1),
+            lambda i: r[i][0] * r[(i + 1) % n][1] - r[(i + 1) % n][0] * r[i][1],
+        )
+        return F.abs(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) / 2.0)
+
+    def part_area(p: Column) -> Column:
+        signed = F.transform(p, lambda r, i: F.when(i == 0, ring_area(r)).otherwise(-ring_area(r)))
+        return F.aggregate(signed, F.lit(0.0), lambda acc, a: acc + a)
+
+    have = polys.isNotNull()
+    return blocks.select(
         "objectid",
         "comm",
         "city",
@@ -81,10 +91,15 @@ def block_feature_load(spark: SparkSession, sf_dir: str) -> DataFrame:
         "pop_2010",
         "housing10",
         "geom_type",
-        "n_parts",
-        "n_rings",
-        "n_vertices",
-        "area_sq_deg",
+        F.when(have, F.size(polys)).alias("n_parts"),
+        F.when(have, F.aggregate(polys, F.lit(0), lambda acc, p: acc + F.size(p))).alias("n_rings"),
+        F.when(
+            have,
+            F.aggregate(
+                polys, F.lit(0), lambda acc, p: acc + F.aggregate(p, F.lit(0), lambda a2, r: a2 + F.size(r))
+            ),
+        ).alias("n_vertices"),
+        F.when(have, F.aggregate(polys, F.lit(0.0), lambda acc, p: acc + part_area(p))).alias("area_sq_deg"),
     )
 
 

@@ -279,3 +279,34 @@ def test_boundary_drift_accounts_for_every_placed_report(spark, sf_tiny):
     for r in drift:
         assert r.n_placed == placed[r.area_name] - null_comm.get(r.area_name, 0)
         assert 0 <= r.n_elsewhere <= r.n_placed
+
+
+def test_block_measures_match_brute_force(spark, sf_tiny):
+    import pyarrow.parquet as pq
+
+    want = {}
+    for r in pq.read_table(os.path.join(sf_tiny, "census_blocks.parquet")).to_pylist():
+        if r["geometry"] is None:
+            want.setdefault(r["objectid"], (None, None, None, None, None))
+            continue
+        g = json.loads(r["geometry"])
+        polys = [g["coordinates"]] if g["type"] == "Polygon" else g["coordinates"]
+        area = 0.0
+        for p in polys:
+            for k, ring in enumerate(p):
+                n = len(ring)
+                a = abs(sum(ring[i][0] * ring[(i + 1) % n][1] - ring[(i + 1) % n][0] * ring[i][1] for i in range(n)) / 2)
+                area += a if k == 0 else -a
+        want[r["objectid"]] = (
+            g["type"],
+            len(polys),
+            sum(len(p) for p in polys),
+            sum(len(ring) for p in polys for ring in p),
+            area,
+        )
+    got = geography.block_feature_load(spark, sf_tiny).collect()
+    assert len(got) == pq.read_metadata(os.path.join(sf_tiny, "census_blocks.parquet")).num_rows
+    for r in got:
+        t, parts, rings, verts, area = want[r.objectid]
+        assert (r.geom_type, r.n_parts, r.n_rings, r.n_vertices) == (t, parts, rings, verts)
+        assert (r.area_sq_deg is None and area is None) or r.area_sq_deg == pytest.approx(area, abs=1e-15)
