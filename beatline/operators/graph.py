@@ -29,26 +29,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
     for _ in range(max_rounds):
         from_nbrs = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
+            F.col("dst").alias("node"), "component", F.lit(None).alias("_old")
         )
         jumped = labels.alias("l").join(
             labels.alias("j"), F.col("l.component") == F.col("j.node")
-        ).select(F.col("l.node").alias("node"), F.col("j.component").alias("component"))
+        ).select(F.col("l.node").alias("node"), F.col("j.component").alias("component"), F.lit(None).alias("_old"))
+        own = labels.select("node", "component", F.col("component").alias("_old"))
+        # Each node's old label travels beside the candidates, so whether
+        # anything changed is read off the new table without another join.
         new = (
-            labels.unionByName(from_nbrs)
+            own.unionByName(from_nbrs)
             .unionByName(jumped)
             .groupBy("node")
-            .agg(F.min("component").alias("component"))
+            .agg(F.min("component").alias("component"), F.min("_old").alias("_old"))
         )
         new = cut_lineage(new)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = new
+        changed = new.filter(F.col("component") != F.col("_old")).limit(1).count()
+        labels = new.select("node", "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
