@@ -25,7 +25,6 @@ from beatline.operators.polygons import (
     dissolve,
     edge_vertices,
     explode_rings,
-    ring_measures,
     shared_boundaries,
     split_at_vertices,
 )
