@@ -169,12 +169,12 @@ def _in_union(px, py, blocks, eps=1e-7):
     return all(any(_exact_inside(qx, qy, rings) for rings in blocks) for qx, qy in probes)
 
 
-@pytest.fixture(scope="module")
-def sf_tiny():
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def sf_tiny(request):
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, "sf0.001")
+    return os.path.join(root, request.param)
 
 
 def test_incidents_per_block_matches_brute_force(spark, sf_tiny):
@@ -196,7 +196,13 @@ def test_incidents_per_block_matches_brute_force(spark, sf_tiny):
             continue
         if px == 0 or py == 0:
             continue
-        hits = [oid for oid, _, polys in blocks if _exact_inside(px, py, [ring for p in polys for ring in p])]
+        # A block is the union of its parts: a point on an edge shared by two
+        # of its own parts is inside it.
+        hits = [
+            oid
+            for oid, _, polys in blocks
+            if _exact_inside(px, py, [ring for p in polys for ring in p]) or (len(polys) > 1 and _in_union(px, py, polys))
+        ]
         assert len(hits) <= 1
         for oid in hits:
             want[oid] = want.get(oid, 0) + 1
