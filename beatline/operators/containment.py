@@ -129,12 +129,13 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
     return ~on_boundary & (crossings % 2 == 1)
 
 
-def _prepared(points: DataFrame, cells: DataFrame, px: str, py: str, cells_per_degree: int):
+def _prepared(points: DataFrame, cells: DataFrame, px: str, py: str, cells_per_degree: int, stored: bool):
     cx, cy = point_cell(F.col(px), F.col(py), cells_per_degree)
     pts = points.withColumns({"_pcx": cx, "_pcy": cy})
     side = broadcast_if_bounded(
         cells.withColumnsRenamed({"cx": "_pcx", "cy": "_pcy", "edges": "_redges", "full": "_rfull"}),
         MAX_BROADCAST_CELLS,
+        materialize=not stored,
     )
     cond = (
         (pts["_pcx"] == side["_pcx"])
@@ -151,22 +152,30 @@ def points_in_regions(
     px: str = "px",
     py: str = "py",
     cells_per_degree: int = 64,
+    stored: bool = False,
 ) -> DataFrame:
     """Pairs of point rows and the regions strictly containing them.
 
     Output: every column of `points` plus the region keys.  Points inside no
     region drop out; a point inside several overlapping regions appears once
-    per region.
+    per region.  `stored` says the cells table is read from files, so it
+    needs no materialising before its size check.
     """
-    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree)
+    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree, stored)
     joined = pts.join(side, cond, "inner")
     return joined.select(*[pts[c] for c in points.columns], *[side[k] for k in keys])
 
 
 def points_inside_any(
-    points: DataFrame, cells: DataFrame, px: str = "px", py: str = "py", cells_per_degree: int = 64, inside: bool = True
+    points: DataFrame,
+    cells: DataFrame,
+    px: str = "px",
+    py: str = "py",
+    cells_per_degree: int = 64,
+    inside: bool = True,
+    stored: bool = False,
 ) -> DataFrame:
     """Point rows strictly inside at least one region (or, with inside=False, in none)."""
-    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree)
+    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree, stored)
     joined = pts.join(side, cond, "left_semi" if inside else "left_anti")
     return joined.select(*points.columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,20 +107,42 @@ def fingerprint_work_dir(spark: SparkSession, job: str, paths: list[str]) -> str
     return work_dir(spark, job, input_fingerprint(spark, paths))
 
 
+def stored_table(
+    spark: SparkSession, job: str, inputs: list[str], build: Callable[[], DataFrame], params: str = ""
+) -> DataFrame:
+    """A derived table written once per input fingerprint and read back after.
+
+    `build` makes the table from the files under `inputs`; `params` names any
+    setting that changes its rows.  Without shared storage the table is built
+    in place.  A folder whose write did not finish is rewritten.
+    """
+    if not has_shared_root(spark):
+        return build()
+    key = input_fingerprint(spark, inputs)
+    if params:
+        key += "-" + hashlib.sha1(params.encode("utf-8")).hexdigest()[:8]
+    path = work_dir(spark, job, key)
+    if not has_success_marker(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise `df` to the shared checkpoint folder and return the reloaded table."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_rows: int, materialize: bool = True) -> DataFrame:
     """Broadcast hint for a side proven to have at most `max_rows` rows.
 
-    The side is checkpointed first, so the row count and the join read the
-    same materialised rows.  A larger side is returned without the hint and
-    joins by shuffle, which is slower but still exact.
+    A computed side is checkpointed first, so the row count and the join read
+    the same materialised rows; a side read from stored files
+    (`materialize=False`) is counted as it is.  A larger side is returned
+    without the hint and joins by shuffle, which is slower but still exact.
     """
-    df = cut_lineage(df)
+    if materialize:
+        df = cut_lineage(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
+from beatline.operators.storage import stored_table
 from beatline.operators.ranking import top_n_per_group
 from beatline.operators.polygons import (
     boundary_measures,
@@ -57,6 +58,18 @@ def community_cells(blocks: DataFrame, include_null: bool = True) -> DataFrame:
     return region_cells(community_boundary(blocks, include_null), ["comm"], CELLS_PER_DEGREE)
 
 
+def stored_community_cells(spark: SparkSession, sf_dir: str, include_null: bool = True) -> DataFrame:
+    """Community region cells of a table folder, built once per block-file
+    fingerprint and read back by every placement job after that."""
+    return stored_table(
+        spark,
+        "community_cells",
+        [f"{sf_dir}/census_blocks.parquet"],
+        lambda: community_cells(block_features(spark, sf_dir), include_null),
+        params=f"{CELLS_PER_DEGREE}/{include_null}",
+    )
+
+
 def block_feature_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per block feature with typed properties and geometry measures.
 
@@ -255,17 +268,17 @@ def incidents_per_block(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incidents_per_community(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Located reports strictly inside each dissolved community, by occurrence year."""
-    cells = community_cells(block_features(spark, sf_dir))
+    cells = stored_community_cells(spark, sf_dir)
     pts = located_reports(spark, sf_dir).select("px", "py", F.year(parse_stamp("date_occ")).alias("year"))
-    return points_in_regions(pts, cells, ["comm"]).groupBy("comm", "year").agg(F.count(F.lit(1)).alias("n"))
+    return points_in_regions(pts, cells, ["comm"], stored=True).groupBy("comm", "year").agg(F.count(F.lit(1)).alias("n"))
 
 
 def incidents_outside_city(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per division, located reports outside every community region of the main city."""
-    cells = community_cells(block_features(spark, sf_dir))
+    cells = stored_community_cells(spark, sf_dir)
     pts = located_reports(spark, sf_dir).select("area_name", "px", "py")
     totals = pts.groupBy("area_name").agg(F.count(F.lit(1)).alias("n_located"))
-    outside = points_inside_any(pts, cells, inside=False).groupBy("area_name").agg(
+    outside = points_inside_any(pts, cells, inside=False, stored=True).groupBy("area_name").agg(
         F.count(F.lit(1)).alias("n_outside")
     )
     joined = totals.join(outside, "area_name", "left").withColumn(
@@ -279,9 +292,9 @@ def incidents_outside_city(spark: SparkSession, sf_dir: str) -> DataFrame:
 def community_incident_density(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reports per square kilometre of each dissolved community."""
     boundary = community_boundary(block_features(spark, sf_dir))
-    cells = region_cells(boundary, ["comm"], CELLS_PER_DEGREE)
+    cells = stored_community_cells(spark, sf_dir)
     pts = located_reports(spark, sf_dir).select("px", "py")
-    counts = points_in_regions(pts, cells, ["comm"]).groupBy("comm").agg(F.count(F.lit(1)).alias("n"))
+    counts = points_in_regions(pts, cells, ["comm"], stored=True).groupBy("comm").agg(F.count(F.lit(1)).alias("n"))
     areas = community_areas_km2(boundary).filter(F.col("area_km2") > 0)
     joined = areas.join(counts, areas["comm"].eqNullSafe(counts["comm"]), "left")
     n = F.coalesce(counts["n"], F.lit(0)).cast("bigint")
@@ -290,13 +303,13 @@ def community_incident_density(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def closure_rate_by_community_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Closed share per community and occurrence year, placing reports by their point."""
-    cells = community_cells(block_features(spark, sf_dir), include_null=False)
+    cells = stored_community_cells(spark, sf_dir, include_null=False)
     pts = (
         located_reports(spark, sf_dir)
         .select("px", "py", F.year(parse_stamp("date_occ")).alias("year"), is_closed("status_desc").alias("_closed"))
         .filter(F.col("year").isNotNull())
     )
-    placed = points_in_regions(pts, cells, ["comm"])
+    placed = points_in_regions(pts, cells, ["comm"], stored=True)
     return (
         placed.groupBy("comm", "year")
         .agg(F.count(F.lit(1)).alias("total"), F.count_if("_closed").alias("closed"))
@@ -306,9 +319,9 @@ def closure_rate_by_community_year(spark: SparkSession, sf_dir: str) -> DataFram
 
 def descent_by_community(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Victim descent label counts per community, over located reports."""
-    cells = community_cells(block_features(spark, sf_dir), include_null=False)
+    cells = stored_community_cells(spark, sf_dir, include_null=False)
     pts = located_reports(spark, sf_dir).filter(F.col("vict_descent").isNotNull()).select("px", "py", "vict_descent")
-    per_code = points_in_regions(pts, cells, ["comm"]).groupBy("comm", "vict_descent").agg(
+    per_code = points_in_regions(pts, cells, ["comm"], stored=True).groupBy("comm", "vict_descent").agg(
         F.count(F.lit(1)).alias("_n")
     )
     labelled = label_descent(per_code, descent_labels(spark, sf_dir))
@@ -317,11 +330,11 @@ def descent_by_community(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def community_station_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mean and largest distance from each community's reports to their own stations."""
-    cells = community_cells(block_features(spark, sf_dir), include_null=False)
+    cells = stored_community_cells(spark, sf_dir, include_null=False)
     pts = with_own_station(located_reports(spark, sf_dir), station_points(spark, sf_dir)).filter(
         F.col("distance_km").isNotNull()
     )
-    placed = points_in_regions(pts.select("px", "py", "distance_km"), cells, ["comm"])
+    placed = points_in_regions(pts.select("px", "py", "distance_km"), cells, ["comm"], stored=True)
     return placed.groupBy("comm").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("distance_km").alias("avg_distance_km"),
@@ -338,8 +351,8 @@ def division_boundary_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     n_elsewhere (those inside a community whose main division is another)
     and elsewhere_pct.
     """
-    cells = community_cells(block_features(spark, sf_dir), include_null=False)
-    placed = points_in_regions(located_reports(spark, sf_dir).select("area_name", "px", "py"), cells, ["comm"])
+    cells = stored_community_cells(spark, sf_dir, include_null=False)
+    placed = points_in_regions(located_reports(spark, sf_dir).select("area_name", "px", "py"), cells, ["comm"], stored=True)
     per = placed.groupBy("comm", "area_name").agg(F.count(F.lit(1)).alias("_n"))
     main = top_n_per_group(per, ["comm"], [F.col("_n").desc(), F.col("area_name").asc()], 1).select(
         "comm", F.col("area_name").alias("_main")

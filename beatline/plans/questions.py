@@ -21,7 +21,7 @@ from beatline.operators.containment import points_in_regions, region_cells
 from beatline.operators.polygons import dissolve
 from beatline.operators.ranking import top_and_bottom, top_n_per_group
 from beatline.plans.divisions import closure_rates
-from beatline.plans.geography import CELLS_PER_DEGREE, block_edges, community_cells, zip_block_pairs
+from beatline.plans.geography import CELLS_PER_DEGREE, block_edges, stored_community_cells, zip_block_pairs
 from beatline.sources.blocks import block_features, city_blocks
 from beatline.sources.dimensions import descent_labels, label_descent
 from beatline.sources.incidents import (
@@ -126,9 +126,9 @@ def _year_text_points(spark: SparkSession, sf_dir: str, year: int) -> DataFrame:
 
 def community_incident_counts(spark: SparkSession, sf_dir: str, year: int = 2010) -> DataFrame:
     """Older-release reports of one year strictly inside each community of the main city."""
-    cells = community_cells(block_features(spark, sf_dir))
+    cells = stored_community_cells(spark, sf_dir)
     pts = _year_text_points(spark, sf_dir, year).select("px", "py")
-    return points_in_regions(pts, cells, ["comm"]).groupBy("comm").agg(F.count(F.lit(1)).alias("n_cases"))
+    return points_in_regions(pts, cells, ["comm"], stored=True).groupBy("comm").agg(F.count(F.lit(1)).alias("n_cases"))
 
 
 def community_crime_profile(spark: SparkSession, sf_dir: str, year: int = 2010) -> DataFrame:

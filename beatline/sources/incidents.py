@@ -150,22 +150,17 @@ def clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     whole-row shuffle.  Changed inputs get a new fingerprint and a new copy;
     a copy whose write did not finish is rewritten.
     """
-    from beatline.operators.storage import (
-        has_shared_root,
-        has_success_marker,
-        input_fingerprint,
-        work_dir,
-    )
-
-    if not has_shared_root(spark):
-        return compute_clean_reports(spark, sf_dir)
+    from beatline.operators.storage import stored_table
+
     paths = [release_path(sf_dir, tag) for tag in RELEASES]
-    copy = work_dir(spark, "clean_reports", input_fingerprint(spark, paths))
-    if not has_success_marker(spark, copy):
+
+    def build() -> DataFrame:
         for p in paths:
             read_release_parquet(spark, p)
-        compute_clean_reports(spark, sf_dir).write.mode("overwrite").parquet(copy)
-    return check_incident_schema(spark.read.parquet(copy), copy)
+        return compute_clean_reports(spark, sf_dir)
+
+    copy = stored_table(spark, "clean_reports", paths, build)
+    return check_incident_schema(copy.select(*copy.columns), "stored union")
 
 
 def all_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
