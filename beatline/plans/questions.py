@@ -20,6 +20,7 @@ from beatline.functions.parsing import age_band, parse_int
 from beatline.operators.containment import points_in_regions, region_cells
 from beatline.operators.polygons import dissolve
 from beatline.operators.ranking import top_and_bottom, top_n_per_group
+from beatline.operators.storage import stored_table
 from beatline.plans.divisions import closure_rates
 from beatline.plans.geography import CELLS_PER_DEGREE, block_edges, stored_community_cells, zip_block_pairs
 from beatline.sources.blocks import block_features, city_blocks
@@ -147,17 +148,20 @@ def community_crime_profile(spark: SparkSession, sf_dir: str, year: int = 2010)
 
 def descent_by_income_tier(spark: SparkSession, sf_dir: str, k: int = 3, year: int = 2015) -> DataFrame:
     """Victim descent counts inside the regions of the richest and poorest communities."""
-    tiers = income_tiers(spark, sf_dir, k).select("tier", "comm")
-    blocks = city_blocks(block_features(spark, sf_dir))
-    members = blocks.join(tiers, "comm")
-    boundary = dissolve(block_edges(members, ["tier"]), ["tier"])
-    cells = region_cells(boundary, ["tier"], CELLS_PER_DEGREE)
+    def build() -> DataFrame:
+        tiers = income_tiers(spark, sf_dir, k).select("tier", "comm")
+        members = city_blocks(block_features(spark, sf_dir)).join(tiers, "comm")
+        boundary = dissolve(block_edges(members, ["tier"]), ["tier"])
+        return region_cells(boundary, ["tier"], CELLS_PER_DEGREE)
+
+    inputs = [f"{sf_dir}/census_blocks.parquet", f"{sf_dir}/zip_income.parquet"]
+    cells = stored_table(spark, "income_tier_cells", inputs, build, params=f"{CELLS_PER_DEGREE}/{k}")
     pts = (
         _year_text_points(spark, sf_dir, year)
         .filter(F.col("vict_descent").isNotNull())
         .select("px", "py", "vict_descent")
     )
-    per_code = points_in_regions(pts, cells, ["tier"]).groupBy("tier", "vict_descent").agg(
+    per_code = points_in_regions(pts, cells, ["tier"], stored=True).groupBy("tier", "vict_descent").agg(
         F.count(F.lit(1)).alias("_n")
     )
     labelled = label_descent(per_code, descent_labels(spark, sf_dir))
