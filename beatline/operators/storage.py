@@ -55,9 +55,15 @@ def shared_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
 
 
+# Version of what stored outputs hold and how they are laid out.  Raise it
+# whenever a change alters the rows a stored table or stream sink would
+# hold, so outputs written by earlier code are never picked up again.
+STORAGE_LAYOUT = "layout-3"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder for one job's durable outputs under the shared root."""
-    return "/".join([shared_root(spark), "beatline", *parts])
+    return "/".join([shared_root(spark), "beatline", STORAGE_LAYOUT, *parts])
 
 
 def source_work_dir(spark: SparkSession, job: str, source: str) -> str:
