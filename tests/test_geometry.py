@@ -316,3 +316,45 @@ def test_block_measures_match_brute_force(spark, sf_tiny):
         t, parts, rings, verts, area = want[r.objectid]
         assert (r.geom_type, r.n_parts, r.n_rings, r.n_vertices) == (t, parts, rings, verts)
         assert (r.area_sq_deg is None and area is None) or r.area_sq_deg == pytest.approx(area, abs=1e-15)
+
+
+def _grid_holes(cells: set[tuple[int, int]], n: int) -> int:
+    """Bounded pieces of the complement of a union of unit squares (flood fill).
+
+    Empty squares connect through edges; filled squares touching only at a
+    corner still separate the empty squares around that corner.
+    """
+    seen: set[tuple[int, int]] = set()
+    holes = 0
+    for start in [(x, y) for x in range(-1, n + 1) for y in range(-1, n + 1)]:
+        if start in cells or start in seen:
+            continue
+        stack, bounded = [start], True
+        seen.add(start)
+        while stack:
+            x, y = stack.pop()
+            if x in (-1, n) or y in (-1, n):
+                bounded = False
+            for q in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
+                if -1 <= q[0] <= n and -1 <= q[1] <= n and q not in cells and q not in seen:
+                    seen.add(q)
+                    stack.append(q)
+        holes += bounded
+    return holes
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.sets(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=16))
+def test_city_holes_match_flood_fill(spark, cells):
+    # Made-up tiles: unit squares of one city on a 4 x 4 grid.
+    rows = [(i + 1, "a", "Los Angeles", [[square(x, y, ccw=(x + y) % 2 == 0)]]) for i, (x, y) in enumerate(sorted(cells))]
+    df = blocks_df(spark, rows)
+    original = geography.block_features
+    geography.block_features = lambda spark, sf_dir: df
+    try:
+        row = geography.city_outline(spark, "unused").collect()[0]
+    finally:
+        geography.block_features = original
+    assert row.n_holes == _grid_holes(set(cells), 4)
+    assert row.area_sq_deg == pytest.approx(float(len(cells)))
+    assert row.n_blocks == len(cells)
