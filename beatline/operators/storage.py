@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def shared_root(spark: SparkSession) -> str:
 # Version of what stored outputs hold and how they are laid out.  Raise it
 # whenever a change alters the rows a stored table or stream sink would
 # hold, so outputs written by earlier code are never picked up again.
-STORAGE_LAYOUT = "layout-3"
+STORAGE_LAYOUT = "layout-4"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -127,10 +128,15 @@ def stored_table(
     key = input_fingerprint(spark, inputs)
     if params:
         key += "-" + hashlib.sha1(params.encode("utf-8")).hexdigest()[:8]
-    path = work_dir(spark, job, key)
-    if not has_success_marker(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    base = work_dir(spark, job, key)
+    done = [n for n in list_names(spark, base) if has_success_marker(spark, f"{base}/{n}")]
+    if done:
+        return spark.read.parquet(f"{base}/{done[0]}")
+    # Each attempt writes a folder of its own; an attempt stopped part way is
+    # left unread, never overwritten.
+    attempt = f"{base}/attempt-{uuid.uuid4().hex}"
+    build().write.mode("errorifexists").parquet(attempt)
+    return spark.read.parquet(attempt)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -169,24 +175,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Small metadata file contents through the Hadoop file system, or None."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under `path` (empty if it does not exist)."""
     if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0][0] if rows else ""
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small metadata file (write a sibling, then rename)."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file; an existing marker is left as it is."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".writing")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()

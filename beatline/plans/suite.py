@@ -1,18 +1,22 @@
 """Run the five analysis questions on one snapshot and keep each result table.
 
-Each result is written to its own Parquet folder under a base folder.  A
-question whose folder carries Spark's `_SUCCESS` marker is not run again, so
-a suite stopped part way resumes with the questions still missing.
+Each result is written to its own Parquet folder under a base folder, one
+attempt folder per run of a question.  A question with a finished attempt
+(Spark's `_SUCCESS` marker) is not run again, so a suite stopped part way
+resumes with the questions still missing; an unfinished attempt is never
+read and never overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import fingerprint_work_dir, has_success_marker
+from beatline.operators.storage import fingerprint_work_dir, has_success_marker, list_names
 from beatline.plans.questions import (
     age_band_counts,
     closure_top3_by_year,
@@ -33,14 +37,22 @@ QUESTIONS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def finished_attempt(spark: SparkSession, base: str, name: str) -> str | None:
+    """Folder of a finished result of question `name` under `base`, if any."""
+    for attempt in list_names(spark, f"{base}/{name}"):
+        if has_success_marker(spark, f"{base}/{name}/{attempt}"):
+            return f"{base}/{name}/{attempt}"
+    return None
+
+
 def run_suite(spark: SparkSession, sf_dir: str, base: str) -> list[str]:
     """Write every question not yet complete under `base`; returns those run now."""
     ran = []
     for name, question in QUESTIONS.items():
-        target = f"{base}/{name}"
-        if has_success_marker(spark, target):
+        if finished_attempt(spark, base, name):
             continue
-        question(spark, sf_dir).write.mode("overwrite").parquet(target)
+        target = f"{base}/{name}/attempt-{uuid.uuid4().hex}"
+        question(spark, sf_dir).write.mode("errorifexists").parquet(target)
         ran.append(name)
     return ran
 
@@ -50,11 +62,12 @@ def question_suite_run(spark: SparkSession, sf_dir: str, base: str | None = None
     inputs = [f"{sf_dir}/{name}.parquet" for name in SNAPSHOT_TABLES]
     base = base or fingerprint_work_dir(spark, "question_suite_run", inputs)
     run_suite(spark, sf_dir, base)
+    paths = {name: finished_attempt(spark, base, name) for name in QUESTIONS}
     parts = [
-        spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(name).alias("question"), F.lit(f"{base}/{name}").alias("path"), "n_rows"
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("question"), F.lit(path).alias("path"), "n_rows"
         )
-        for name in QUESTIONS
+        for name, path in paths.items()
     ]
     out = parts[0]
     for p in parts[1:]:

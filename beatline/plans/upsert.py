@@ -4,22 +4,25 @@ Releases are applied in order; each application merges the release into the
 table by dr_no, so a report present in a newer release takes that release's
 version.  The table lives in versioned Parquet folders under one base folder:
 
-    base/state/v{k}     the current rows after k applied releases
-    base/versions/v{k}  distinct full rows seen in those k releases
-    base/applied.txt    the releases applied so far, one per line
+    base/state/{attempt}     the current rows after an application
+    base/versions/{attempt}  distinct full rows seen in the releases applied
+    base/applied/{k}-{release}@{attempt}  an empty marker per applied release
 
-A release is recorded as applied only after both folders of its version are
+A release is recorded as applied only after both folders of its attempt are
 written, so a stop at any point is repaired by re-running: an unrecorded
-version is simply rewritten from the previous one, and a recorded release is
-never applied twice.
+attempt is never read, a new one is made from the last recorded version, and
+a recorded release is never applied twice.  Nothing is overwritten or
+removed; markers are only ever added.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import fingerprint_work_dir, read_text_file, write_text_file
+from beatline.operators.storage import create_marker, fingerprint_work_dir, list_names
 from beatline.sources.incidents import (
     INCIDENT_COLUMNS,
     RELEASES,
@@ -32,9 +35,18 @@ from beatline.sources.incidents import (
 STATE_COLUMNS = ["dr_no", "release", *[c for c in INCIDENT_COLUMNS if c != "dr_no"]]
 
 
+def _markers(spark: SparkSession, base: str) -> list[tuple[str, str]]:
+    """(release, attempt) of every applied release, in order."""
+    out = []
+    for name in list_names(spark, f"{base}/applied"):
+        tag, _, attempt = name.split("-", 1)[1].partition("@")
+        out.append((tag, attempt))
+    return out
+
+
 def applied_releases(spark: SparkSession, base: str) -> list[str]:
-    text = read_text_file(spark, f"{base}/applied.txt")
-    return [line for line in (text or "").splitlines() if line]
+    """Releases applied at `base`, in the order they were applied."""
+    return [tag for tag, _ in _markers(spark, base)]
 
 
 def _one_version_per_report(rows: DataFrame, tag: str) -> DataFrame:
@@ -46,34 +58,37 @@ def _one_version_per_report(rows: DataFrame, tag: str) -> DataFrame:
 
 def apply_release(spark: SparkSession, base: str, tag: str, rows: DataFrame) -> bool:
     """Merge one release's rows into the table at `base`; False if already applied."""
-    done = applied_releases(spark, base)
-    if tag in done:
+    markers = _markers(spark, base)
+    if tag in [t for t, _ in markers]:
         return False
-    k = len(done)
+    k = len(markers)
+    attempt = uuid.uuid4().hex
     incoming = distinct_reports(drop_header_rows(rows))
     chosen = _one_version_per_report(incoming, tag)
     if k == 0:
         state = chosen
         versions = incoming
     else:
-        old_state = spark.read.parquet(f"{base}/state/v{k}")
-        old_versions = spark.read.parquet(f"{base}/versions/v{k}")
+        last = markers[-1][1]
+        old_state = spark.read.parquet(f"{base}/state/{last}")
+        old_versions = spark.read.parquet(f"{base}/versions/{last}")
         kept = old_state.join(chosen.select("dr_no"), "dr_no", "left_anti")
         state = kept.unionByName(chosen)
         versions = distinct_reports(old_versions.unionByName(incoming))
-    state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{base}/state/v{k + 1}")
-    versions.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{base}/versions/v{k + 1}")
-    write_text_file(spark, f"{base}/applied.txt", "\n".join([*done, tag]) + "\n")
+    state.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(f"{base}/state/{attempt}")
+    versions.select(*INCIDENT_COLUMNS).write.mode("errorifexists").parquet(f"{base}/versions/{attempt}")
+    create_marker(spark, f"{base}/applied/{k + 1:04d}-{tag}@{attempt}")
     return True
 
 
 def current_reports(spark: SparkSession, base: str) -> DataFrame:
     """The current table: one row per dr_no with the kept version and its version count."""
-    k = len(applied_releases(spark, base))
-    if k == 0:
+    markers = _markers(spark, base)
+    if not markers:
         raise FileNotFoundError(f"no release applied at {base}")
-    state = spark.read.parquet(f"{base}/state/v{k}")
-    n_versions = spark.read.parquet(f"{base}/versions/v{k}").groupBy("dr_no").agg(
+    last = markers[-1][1]
+    state = spark.read.parquet(f"{base}/state/{last}")
+    n_versions = spark.read.parquet(f"{base}/versions/{last}").groupBy("dr_no").agg(
         F.count(F.lit(1)).alias("n_versions")
     )
     return state.join(n_versions, "dr_no").select(
