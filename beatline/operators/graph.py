@@ -1,13 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every round a node takes the
+Min-label propagation with pointer jumping: every step a node takes the
 smallest label among itself, its neighbours and its label's own label.
 Labels only ever name nodes of the same component, so once no label changes
 each component carries its smallest node.  Pointer jumping makes long paths
-converge in a number of rounds logarithmic in their length rather than
-linear.  Each round's labels are checkpointed to shared storage, cutting
-lineage so a lost executor recomputes one round, not the whole history; the
-driver only sees one count per round.
+converge in a number of steps logarithmic in their length rather than
+linear.  Labels are checkpointed to shared storage every few steps, cutting
+lineage so a lost executor recomputes those steps, not the whole history; the
+driver only sees whether anything changed.
 """
 
 from __future__ import annotations
@@ -17,35 +17,42 @@ from pyspark.sql import functions as F
 
 from beatline.operators.storage import cut_lineage
 
+STEPS_PER_CHECKPOINT = 2
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+
+def _smaller_labels(both: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: node, component and the label `first` that the node began with."""
+    from_nbrs = both.join(labels.select(F.col("node").alias("src"), "component"), "src").select(
+        F.col("dst").alias("node"), "component", F.lit(None).alias("first")
+    )
+    jumped = (
+        labels.select("node", F.col("component").alias("via"))
+        .join(labels.select(F.col("node").alias("via"), "component"), "via")
+        .select("node", "component", F.lit(None).alias("first"))
+    )
+    # The starting label travels beside the candidates, so whether anything
+    # changed is read off the new table without another join.
+    return (
+        labels.unionByName(from_nbrs)
+        .unionByName(jumped)
+        .groupBy("node")
+        .agg(F.min("component").alias("component"), F.min("first").alias("first"))
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     nodes: column `node`; edges: columns `src`, `dst` (either direction).
-    Output: node, component.
+    Output: node, component.  Labels only ever decrease, so the loop ends.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        from_nbrs = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component", F.lit(None).alias("_old")
-        )
-        jumped = labels.alias("l").join(
-            labels.alias("j"), F.col("l.component") == F.col("j.node")
-        ).select(F.col("l.node").alias("node"), F.col("j.component").alias("component"), F.lit(None).alias("_old"))
-        own = labels.select("node", "component", F.col("component").alias("_old"))
-        # Each node's old label travels beside the candidates, so whether
-        # anything changed is read off the new table without another join.
-        new = (
-            own.unionByName(from_nbrs)
-            .unionByName(jumped)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"), F.min("_old").alias("_old"))
-        )
-        new = cut_lineage(new)
-        changed = new.filter(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new.select("node", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
+    while True:
+        labels = labels.select("node", "component", F.col("component").alias("first"))
+        for _ in range(STEPS_PER_CHECKPOINT):
+            labels = _smaller_labels(both, labels)
+        labels = cut_lineage(labels)
+        if labels.filter("component != first").isEmpty():
+            return labels.select("node", "component")
