@@ -5,9 +5,11 @@ smallest label among itself, its neighbours and its label's own label.
 Labels only ever name nodes of the same component, so once no label changes
 each component carries its smallest node.  Pointer jumping makes long paths
 converge in a number of steps logarithmic in their length rather than
-linear.  Labels are checkpointed to shared storage every few steps, cutting
-lineage so a lost executor recomputes those steps, not the whole history; the
-driver only sees whether anything changed.
+linear.  Labels are checkpointed to shared storage after every step, cutting
+lineage so a lost executor recomputes one step, not the whole history; the
+driver only sees whether anything changed.  Steps run in as few tasks as the
+number of edges asks for, since many steps over many near-empty partitions cost
+more in files than in work.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from beatline.operators.storage import cut_lineage
 
-STEPS_PER_CHECKPOINT = 2
+# Edges, or node labels, that one task of a step handles.
+ROWS_PER_TASK = 500_000
 
 
 def _smaller_labels(both: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,11 +51,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node"))
+    labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
+    tasks = (both.count() + labels.count()) // ROWS_PER_TASK + 1
+    both, labels = both.coalesce(tasks), labels.coalesce(tasks)
     while True:
-        labels = labels.select("node", "component", F.col("component").alias("first"))
-        for _ in range(STEPS_PER_CHECKPOINT):
-            labels = _smaller_labels(both, labels)
-        labels = cut_lineage(labels)
+        started = labels.select("node", "component", F.col("component").alias("first"))
+        labels = cut_lineage(_smaller_labels(both, started).coalesce(tasks))
         if labels.filter("component != first").isEmpty():
             return labels.select("node", "component")
