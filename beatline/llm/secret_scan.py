@@ -362,8 +362,6 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: finds per pattern, a digest of them, and all spans."""
     found = find_secrets(documents(spark, sf_dir))
     known = F.filter("spans", lambda s: s["kind"] != TAGGED)
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-        for kind in PATTERNS
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
