@@ -5,8 +5,8 @@ The plane is cut into square cells of 1/`cells_per_degree` degree.  For every
 region and cell row, the boundary edges meeting that row are gathered, and
 each cell of the row between the region's leftmost and rightmost edge gets
 the edges that can lie to the right of a point in it.  A point joins the
-cells table on its one cell (an equi-join, broadcast when the table is proven
-small).  Cells that no boundary edge touches are marked whole at build
+cells table on its one cell (an equi-join; Spark broadcasts the table
+where its measured size allows).  Cells that no boundary edge touches are marked whole at build
 time, so their points need no test; the others are tested with the
 even-odd rule along a ray towards +x:
 
@@ -24,11 +24,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import broadcast_if_bounded
-
-# Region-cell rows allowed on the broadcast side of the point join.
-MAX_BROADCAST_CELLS = 2_000_000
-
 EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
 
@@ -129,14 +124,10 @@ def strictly_inside(edges: Column, px: Column, py: Column) -> Column:
     return ~on_boundary & (crossings % 2 == 1)
 
 
-def _prepared(points: DataFrame, cells: DataFrame, px: str, py: str, cells_per_degree: int, stored: bool):
+def _prepared(points: DataFrame, cells: DataFrame, px: str, py: str, cells_per_degree: int):
     cx, cy = point_cell(F.col(px), F.col(py), cells_per_degree)
     pts = points.withColumns({"_pcx": cx, "_pcy": cy})
-    side = broadcast_if_bounded(
-        cells.withColumnsRenamed({"cx": "_pcx", "cy": "_pcy", "edges": "_redges", "full": "_rfull"}),
-        MAX_BROADCAST_CELLS,
-        materialize=not stored,
-    )
+    side = cells.withColumnsRenamed({"cx": "_pcx", "cy": "_pcy", "edges": "_redges", "full": "_rfull"})
     cond = (
         (pts["_pcx"] == side["_pcx"])
         & (pts["_pcy"] == side["_pcy"])
@@ -152,16 +143,14 @@ def points_in_regions(
     px: str = "px",
     py: str = "py",
     cells_per_degree: int = 64,
-    stored: bool = False,
 ) -> DataFrame:
     """Pairs of point rows and the regions strictly containing them.
 
     Output: every column of `points` plus the region keys.  Points inside no
     region drop out; a point inside several overlapping regions appears once
-    per region.  `stored` says the cells table is read from files, so it
-    needs no materialising before its size check.
+    per region.
     """
-    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree, stored)
+    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree)
     joined = pts.join(side, cond, "inner")
     return joined.select(*[pts[c] for c in points.columns], *[side[k] for k in keys])
 
@@ -173,9 +162,8 @@ def points_inside_any(
     py: str = "py",
     cells_per_degree: int = 64,
     inside: bool = True,
-    stored: bool = False,
 ) -> DataFrame:
     """Point rows strictly inside at least one region (or, with inside=False, in none)."""
-    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree, stored)
+    pts, side, cond = _prepared(points, cells, px, py, cells_per_degree)
     joined = pts.join(side, cond, "left_semi" if inside else "left_anti")
     return joined.select(*points.columns)

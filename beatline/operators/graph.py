@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import cut_lineage
+from beatline.operators.storage import checkpoint_dir, cut_lineage
 
 # Edges, or node labels, that one task of a step handles.
 ROWS_PER_TASK = 500_000
@@ -48,7 +48,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     nodes: column `node`; edges: columns `src`, `dst` (either direction).
     Output: node, component.  Labels only ever decrease, so the loop ends.
+    Raises NoCheckpointDir in a session without a shared folder.
     """
+    checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))

@@ -1,18 +1,18 @@
-"""Shared-storage helpers: where jobs keep state, lineage cuts, bounded broadcasts.
+"""Shared-storage helpers: where jobs keep state, and lineage cuts.
 
 Jobs that write tables (merged copies, models, stream state) keep them under
 the session's checkpoint folder, which on a cluster is shared storage that
-survives the loss of any executor.  Nothing is written to a machine-local
-temporary folder.
+survives the loss of any executor.  The session alone names that folder: no
+code here sets it or falls back to a machine-local one.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +22,14 @@ class NoCheckpointDir(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the session names in `spark.checkpoint.dir`."""
+    """The session's checkpoint folder, as `spark.checkpoint.dir` or `setCheckpointDir` named it."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
-        # A single-machine session: its own scratch folder is all the storage
-        # there is.  A cluster session must name shared storage itself.
-        path = tempfile.mkdtemp(prefix="beatline-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        sc.setCheckpointDir(path)
+    if not path and (named := spark.conf.get("spark.checkpoint.dir", None)):
+        sc.setCheckpointDir(named)
         path = sc.getCheckpointDir()
     if not path:
-        raise NoCheckpointDir(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        raise NoCheckpointDir("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return path
 
 
@@ -86,23 +75,25 @@ def has_shared_root(spark: SparkSession) -> bool:
     return True
 
 
+def file_listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """One row per data file under `paths`: path, length, modificationTime.
+
+    Spark lists the files itself, in parallel where there are many; their
+    content is never read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under `paths`: name, size and modification time.
 
     Any rewrite, addition or removal of an input file changes the digest, so
     outputs keyed by it are never reused for changed inputs.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    entries = []
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+    each = [F.xxhash64("path", "length", "modificationTime", F.lit(seed)) for seed in (1, 2)]
+    seen = file_listing(spark, paths).agg(F.count(F.lit(1)), *[F.bit_xor(h) for h in each]).first()
+    return hashlib.sha1("|".join(map(str, seen)).encode("utf-8")).hexdigest()[:16]
 
 
 def fingerprint_work_dir(spark: SparkSession, job: str, paths: list[str]) -> str:
@@ -140,24 +131,15 @@ def stored_table(
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` to the shared checkpoint folder and return the reloaded table."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int, materialize: bool = True) -> DataFrame:
-    """Broadcast hint for a side proven to have at most `max_rows` rows.
+    """Materialise `df` to the shared checkpoint folder and return the reloaded table.
 
-    A computed side is checkpointed first, so the row count and the join read
-    the same materialised rows; a side read from stored files
-    (`materialize=False`) is counted as it is.  A larger side is returned
-    without the hint and joins by shuffle, which is slower but still exact.
+    A session without such a folder keeps the rows on its executors' disks
+    instead; lost ones are computed again.
     """
-    if materialize:
-        df = cut_lineage(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if has_shared_root(df.sparkSession):
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.DISK_ONLY)
 
 
 def has_success_marker(spark: SparkSession, path: str) -> bool:

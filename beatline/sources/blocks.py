@@ -42,37 +42,26 @@ def read_block_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+FEATURES_SCHEMA = (
+    "features array<struct<properties:struct<OBJECTID:bigint,CB10:string,CT10:string,ZCTA10:string,COMM:string,"
+    "CITY:string,POP_2010:bigint,HOUSING10:bigint>,geometry:string>>"
+)
+
+
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """Read GeoJSON FeatureCollection files into (objectid, properties, geometry text).
 
-    Properties are inferred; the geometry is kept as its raw JSON text, since
-    inference over mixed Polygon/MultiPolygon coordinates degrades them.  A
-    multi-line document is read by one task per file, so the features are
-    spread over the cluster right after they are exploded.
+    The geometry stays JSON text, since one type for both Polygon and
+    MultiPolygon coordinates would degrade them.  A document spread over many
+    lines is read whole by one task per file, so large exports should come as
+    several files.
     """
-    inferred = spark.read.option("multiLine", True).json(path).schema
-    feature = inferred["features"].dataType.elementType
-    fields = [
-        T.StructField(f.name, T.StringType(), True) if f.name == "geometry" else f
-        for f in feature.fields
-    ]
-    schema = T.StructType(
-        [
-            T.StructField("features", T.ArrayType(T.StructType(fields)), True)
-            if f.name == "features"
-            else f
-            for f in inferred.fields
-        ]
+    raw = spark.read.option("multiLine", True).schema(FEATURES_SCHEMA).json(path)
+    feature = raw.select(F.explode("features").alias("f"))
+    properties = [F.col(f"f.properties.{name.upper()}").alias(name) for name in BLOCK_PROPERTIES]
+    return feature.select(
+        F.col("f.properties.OBJECTID").alias("objectid"), F.struct(*properties).alias("properties"), "f.geometry"
     )
-    raw = spark.read.option("multiLine", True).schema(schema).json(path)
-    feats = raw.select(F.explode("features").alias("f")).select("f.*")
-    props = feats.schema["properties"].dataType
-    lowered = F.struct(*[F.col(f"properties.`{p.name}`").alias(p.name.lower()) for p in props.fields])
-    id_col = (
-        F.col("properties.OBJECTID") if "OBJECTID" in props.fieldNames() else F.col("properties.objectid")
-    )
-    out = feats.select(id_col.cast("bigint").alias("objectid"), lowered.alias("properties"), "geometry")
-    return out.repartition(max(1, spark.sparkContext.defaultParallelism))
 
 
 def flatten_blocks(blocks: DataFrame) -> DataFrame:
@@ -95,6 +84,21 @@ def block_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flatten_blocks(read_block_table(spark, f"{sf_dir}/census_blocks.parquet"))
 
 
+def block_extents(blocks: DataFrame) -> DataFrame:
+    """One row per feature: its properties, geometry text and bounding box."""
+    vertices = F.flatten(F.flatten(parse_geometry("geometry")["polygons"]))
+    x, y = F.transform(vertices, lambda v: v[0]), F.transform(vertices, lambda v: v[1])
+    return blocks.select(
+        "objectid",
+        *[f"properties.{p}" for p in BLOCK_PROPERTIES],
+        "geometry",
+        F.array_min(x).alias("x_min"),
+        F.array_min(y).alias("y_min"),
+        F.array_max(x).alias("x_max"),
+        F.array_max(y).alias("y_max"),
+    )
+
+
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """One row per objectid; repeated features are copies of one block."""
     return blocks.dropDuplicates(["objectid"])

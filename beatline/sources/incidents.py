@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.parsing import coordinate, parse_int, parse_stamp
+from beatline.sources.files import read_quoted_csv
 
 # The 28 columns of an incident export, in file order, with the label each
 # column carries in the export's header line.
@@ -81,7 +82,7 @@ def read_release_csv(spark: SparkSession, path: str) -> DataFrame:
     Header labels are replaced by the declared snake_case names; every value
     stays text and empty fields become NULL.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    raw = read_quoted_csv(spark, path)
     labels = [label for _, label in INCIDENT_HEADER]
     if [c.strip() for c in raw.columns] != labels:
         raise SchemaMismatch(f"{path}: expected header {labels}, found {raw.columns}")

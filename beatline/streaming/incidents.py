@@ -1,8 +1,8 @@
 """Incremental jobs over incident export files as they arrive.
 
 Each job reads a folder of export files as a Structured Streaming source,
-removes identical rows with streaming de-duplication (whole rows are the
-state key, so a repeat arriving years later is still recognised), and keeps
+removes identical rows with streaming de-duplication (a digest of the whole row
+is the state key, so a repeat arriving years later is still recognised), and keeps
 its progress in a checkpoint folder on shared storage.  Sinks are written so
 that a replayed micro-batch changes nothing:
 
@@ -17,34 +17,36 @@ checkpoint.  The same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.parsing import coordinate, is_closed, parse_int, parse_stamp
-from beatline.operators.storage import source_work_dir
-from beatline.sources.incidents import INCIDENT_COLUMNS, INCIDENT_SCHEMA, RELEASES, is_header_row, row_key
+from beatline.operators.storage import file_listing, has_success_marker, list_names, source_work_dir
+from beatline.sources.incidents import INCIDENT_COLUMNS, INCIDENT_SCHEMA, RELEASES, is_header_row
+
+# Files of a backlog taken in one micro-batch.
+FILES_PER_BATCH = 1000
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def incident_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Export files arriving in a folder, as a stream of text rows.
+def incident_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Export files arriving under `source`, as a stream of text rows.
 
-    `source` is a folder, optionally followed by `::` and a file-name glob
-    (`folder::incidents_2020s*.parquet`) when the folder holds other files too.
+    `source` is a folder of files, or a path pattern where the table may be one
+    file as well as a folder of part files.
     """
-    folder, _, glob = source.partition("::")
-    reader = spark.readStream.schema(INCIDENT_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).select(*INCIDENT_COLUMNS)
+    reader = spark.readStream.schema(INCIDENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source).select(*INCIDENT_COLUMNS)
 
 
 def _distinct_stream(rows: DataFrame) -> DataFrame:
-    """Streaming de-duplication on the whole row, held as one struct state key."""
-    return rows.select(row_key()).dropDuplicates(["_row"]).select("_row.*")
+    """Streaming de-duplication on the whole row.  The state keeps a digest of
+    each row, not the row itself."""
+    digest = F.sha2(F.to_json(F.struct(*INCIDENT_COLUMNS)), 256)
+    return rows.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
 
 
 def use_scalable_state(spark: SparkSession) -> None:
@@ -64,8 +66,33 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _stream_source(sf_dir: str) -> str:
-    """The newer release's files inside a table folder."""
-    return f"{sf_dir}::{RELEASES['2020s']}.parquet"
+    """The newer release inside a table folder, be it a file or a folder of part
+    files: only a pattern lets a stream read either."""
+    return f"{sf_dir}/{RELEASES['2020s']}.parque[t]"
+
+
+def _output_folder(spark: SparkSession, job: str, sf_dir: str) -> str:
+    """Where a stream over the newer release keeps its outputs and progress.
+
+    A stream never reads a file again, so a file republished under its old name
+    would be missed.  Each output folder therefore lists the files it was fed;
+    once one of them has changed or gone, the job starts a new folder.
+    """
+    root = source_work_dir(spark, job, sf_dir)
+    now = file_listing(spark, [_stream_source(sf_dir)])
+    for name in list_names(spark, root):
+        fed = f"{root}/{name}/fed"
+        lists = [f"{fed}/{n}" for n in list_names(spark, fed) if has_success_marker(spark, f"{fed}/{n}")]
+        if lists:
+            seen = spark.read.parquet(*lists)
+            if seen.exceptAll(now).isEmpty():
+                new = now.exceptAll(seen)
+                if not new.isEmpty():
+                    new.write.parquet(f"{fed}/{uuid.uuid4().hex}")
+                return f"{root}/{name}"
+    folder = f"{root}/{uuid.uuid4().hex}"
+    now.write.parquet(f"{folder}/fed/{uuid.uuid4().hex}")
+    return folder
 
 
 # --- typed, de-duplicated ingest -------------------------------------------
@@ -85,7 +112,7 @@ def ingest_columns() -> list:
     ]
 
 
-def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int | None = None) -> None:
+def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Process every export file present under `source` into the tables at `base`.
 
     base/table       typed distinct rows, one folder per micro-batch
@@ -109,7 +136,7 @@ def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int | N
 
 def streaming_incident_ingest(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Ingest the newer release as a stream and return the typed, de-duplicated table."""
-    base = base or source_work_dir(spark, "streaming_incident_ingest", sf_dir)
+    base = base or _output_folder(spark, "streaming_incident_ingest", sf_dir)
     ingest(spark, _stream_source(sf_dir), base)
     return spark.read.parquet(f"{base}/table").drop("batch_id")
 
@@ -117,7 +144,7 @@ def streaming_incident_ingest(spark: SparkSession, sf_dir: str, base: str | None
 # --- running counts per division and day -----------------------------------
 
 
-def daily_counts(spark: SparkSession, source: str, base: str, files_per_batch: int | None = None) -> None:
+def daily_counts(spark: SparkSession, source: str, base: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Maintain per (area_name, occurrence day) counts as files arrive.
 
     The aggregate runs in update mode: each micro-batch emits only the
@@ -150,7 +177,7 @@ def current_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_daily_division_counts(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Stream the newer release into running daily counts and return the current counts."""
-    base = base or source_work_dir(spark, "streaming_daily_division_counts", sf_dir)
+    base = base or _output_folder(spark, "streaming_daily_division_counts", sf_dir)
     daily_counts(spark, _stream_source(sf_dir), base)
     return current_daily_counts(spark, base)
 
@@ -159,7 +186,7 @@ def streaming_daily_division_counts(spark: SparkSession, sf_dir: str, base: str
 
 
 def late_alerts(
-    spark: SparkSession, source: str, base: str, late_days: int = 365, files_per_batch: int | None = None
+    spark: SparkSession, source: str, base: str, late_days: int = 365, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
     """Append every distinct report filed more than `late_days` after occurrence.
 
@@ -180,6 +207,6 @@ def late_alerts(
 
 def streaming_late_report_alerts(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Stream the newer release and return the late-report alerts emitted so far."""
-    base = base or source_work_dir(spark, "streaming_late_report_alerts", sf_dir)
+    base = base or _output_folder(spark, "streaming_late_report_alerts", sf_dir)
     late_alerts(spark, _stream_source(sf_dir), base)
     return spark.read.parquet(f"{base}/alerts")

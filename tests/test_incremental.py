@@ -177,7 +177,7 @@ def test_stored_union_follows_changed_inputs(spark, tiny, scratch_dir):
     folder = os.path.join(scratch_dir, "tables")
     os.makedirs(folder)
     for name in ("incidents_2010s", "incidents_2020s"):
-        shutil.copy(os.path.join(tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     first = clean_reports(spark, folder).count()
     assert clean_reports(spark, folder).count() == first
     # Rewrite the newer release with one made-up extra report.
@@ -187,3 +187,33 @@ def test_stored_union_follows_changed_inputs(spark, tiny, scratch_dir):
     t2 = pa.concat_tables([t, pa.table(extra, schema=t.schema)])
     pq.write_table(t2, os.path.join(folder, "incidents_2020s.parquet"))
     assert clean_reports(spark, folder).count() == first + 1
+
+
+def one_table(spark, tiny, folder, as_folder):
+    """The newer release as one file or as a folder of part files."""
+    target = os.path.join(folder, "incidents_2020s.parquet")
+    if as_folder:
+        spark.read.parquet(os.path.join(tiny, "incidents_2020s.parquet")).repartition(3).write.parquet(target)
+    else:
+        os.makedirs(folder, exist_ok=True)
+        shutil.copyfile(os.path.join(tiny, "incidents_2020s.parquet"), target)
+    return folder
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streams_read_a_file_or_a_folder(spark, tiny, scratch_dir, as_folder):
+    folder = one_table(spark, tiny, os.path.join(scratch_dir, "t"), as_folder)
+    raw = spark.read.parquet(os.path.join(folder, "incidents_2020s.parquet"))
+    want = raw.distinct().filter("dr_no != 'DR_NO'").count()
+    assert streaming.streaming_incident_ingest(spark, folder).count() == want
+    assert streaming.streaming_incident_ingest(spark, folder).count() == want
+
+
+def test_stream_follows_a_republished_file(spark, tiny, scratch_dir):
+    folder = one_table(spark, tiny, os.path.join(scratch_dir, "t"), False)
+    path = os.path.join(folder, "incidents_2020s.parquet")
+    whole = pq.read_table(path)
+    pq.write_table(whole.slice(0, 100), path)
+    first = streaming.streaming_incident_ingest(spark, folder).count()
+    pq.write_table(whole, path)
+    assert first <= 100 < streaming.streaming_incident_ingest(spark, folder).count()

@@ -186,3 +186,9 @@ def test_join_hints_change_no_rows(spark, hint):
     plain = questions.community_income_profile(spark, sf)
     hinted = questions.community_income_profile(spark, sf, hint)
     assert plain.exceptAll(hinted).count() == 0 and hinted.exceptAll(plain).count() == 0
+
+
+def test_doubled_quotes_and_backslashes_in_csv(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('A B,c\n"say ""hi"", now",\\x\n"", pad \n')
+    rows = [tuple(r) for r in read_csv_table(spark, str(tmp_path / "t.csv")).collect()]
+    assert rows == [('say "hi", now', "\\x"), (None, " pad ")]
