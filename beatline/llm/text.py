@@ -33,15 +33,12 @@ def id_hash(doc_id: Column, seed: int = 17) -> Column:
 
 
 def bounded_sample(rows: DataFrame, id_col: str, most: int, seed: int = 17) -> DataFrame:
-    """At most `most` rows, picked by the hash of their id.
+    """About `most` rows where there are more, picked by the hash of their id.
 
-    One count, then a filter that keeps the expected share, then a limit that
-    makes the bound firm.
+    One count and a filter: the texts stay where they are.
     """
     n = rows.count()
-    if n > most:
-        rows = rows.filter(id_hash(F.col(id_col), seed) < most / n)
-    return rows.limit(most)
+    return rows.filter(id_hash(F.col(id_col), seed) < most / n) if n > most else rows
 
 
 def map_texts(
