@@ -48,7 +48,7 @@ def shared_root(spark: SparkSession) -> str:
 # Version of what stored outputs hold and how they are laid out.  Raise it
 # whenever a change alters the rows a stored table or stream sink would
 # hold, so outputs written by earlier code are never picked up again.
-STORAGE_LAYOUT = "layout-4"
+STORAGE_LAYOUT = "layout-5"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -105,29 +105,40 @@ def fingerprint_work_dir(spark: SparkSession, job: str, paths: list[str]) -> str
     return work_dir(spark, job, input_fingerprint(spark, paths))
 
 
-def stored_table(
-    spark: SparkSession, job: str, inputs: list[str], build: Callable[[], DataFrame], params: str = ""
-) -> DataFrame:
-    """A derived table written once per input fingerprint and read back after.
+def stored_path(
+    spark: SparkSession,
+    job: str,
+    inputs: list[str],
+    build: Callable[[], DataFrame],
+    params: str = "",
+    root: str | None = None,
+) -> str:
+    """Folder of a derived table, written once per fingerprint of its inputs.
 
     `build` makes the table from the files under `inputs`; `params` names any
-    setting that changes its rows.  Without shared storage the table is built
-    in place.  A folder whose write did not finish is rewritten.
+    setting that changes its rows; `root` replaces the job's shared folder.
     """
-    if not has_shared_root(spark):
-        return build()
     key = input_fingerprint(spark, inputs)
     if params:
         key += "-" + hashlib.sha1(params.encode("utf-8")).hexdigest()[:8]
-    base = work_dir(spark, job, key)
+    base = f"{root.rstrip('/')}/{key}" if root else work_dir(spark, job, key)
     done = [n for n in list_names(spark, base) if has_success_marker(spark, f"{base}/{n}")]
     if done:
-        return spark.read.parquet(f"{base}/{done[0]}")
+        return f"{base}/{done[0]}"
     # Each attempt writes a folder of its own; an attempt stopped part way is
     # left unread, never overwritten.
     attempt = f"{base}/attempt-{uuid.uuid4().hex}"
     build().write.mode("errorifexists").parquet(attempt)
-    return spark.read.parquet(attempt)
+    return attempt
+
+
+def stored_table(
+    spark: SparkSession, job: str, inputs: list[str], build: Callable[[], DataFrame], params: str = ""
+) -> DataFrame:
+    """The table of `stored_path`; without shared storage it is built in place."""
+    if not has_shared_root(spark):
+        return build()
+    return spark.read.parquet(stored_path(spark, job, inputs, build, params))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

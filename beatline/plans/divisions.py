@@ -27,7 +27,7 @@ from beatline.sources.incidents import clean_reports
 
 
 def _occ_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.year(parse_stamp("date_occ")))
+    return df.withColumn("year", F.year("occurred"))
 
 
 def incidents_by_area_year(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,8 +101,8 @@ def monthly_incidents_by_division(spark: SparkSession, sf_dir: str) -> DataFrame
     The month calendar of each division is generated from its first and last
     month (a few hundred rows per division) and left-joined to the counts.
     """
-    reports = clean_reports(spark, sf_dir).withColumn("_occ", parse_stamp("date_occ")).filter(F.col("_occ").isNotNull())
-    monthly = reports.groupBy("area_name", F.trunc(F.to_date("_occ"), "month").alias("month")).agg(
+    reports = clean_reports(spark, sf_dir).filter("occurred is not null")
+    monthly = reports.groupBy("area_name", F.trunc(F.to_date("occurred"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("n_closed")
     )
     span = monthly.groupBy("area_name").agg(F.min("month").alias("_lo"), F.max("month").alias("_hi"))
@@ -131,7 +131,7 @@ def report_delay_by_division(spark: SparkSession, sf_dir: str, late_days: int =
     r = clean_reports(spark, sf_dir).select(
         "area_name",
         F.to_date(parse_stamp("date_rptd")).alias("_rptd"),
-        F.to_date(parse_stamp("date_occ")).alias("_occ"),
+        F.to_date("occurred").alias("_occ"),
     )
     r = r.filter(F.col("_rptd").isNotNull() & F.col("_occ").isNotNull()).withColumn(
         "delay_days", F.datediff("_rptd", "_occ")
@@ -173,7 +173,7 @@ def rolling_28_day_counts(spark: SparkSession, sf_dir: str, days: int = 28) -> D
     """
     daily = (
         clean_reports(spark, sf_dir)
-        .select("area_name", F.to_date(parse_stamp("date_occ")).alias("day"))
+        .select("area_name", F.to_date("occurred").alias("day"))
         .filter(F.col("day").isNotNull())
         .groupBy("area_name", "day")
         .agg(F.count(F.lit(1)).alias("n_day"))
@@ -248,7 +248,7 @@ def victim_age_sex_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeat_location_hotspots(spark: SparkSession, sf_dir: str, n: int = 10) -> DataFrame:
     """The n addresses with most reports in each division, with the first occurrence."""
     r = clean_reports(spark, sf_dir).select(
-        "area_name", normalize_address("location").alias("address"), F.to_date(parse_stamp("date_occ")).alias("_d")
+        "area_name", normalize_address("location").alias("address"), F.to_date("occurred").alias("_d")
     )
     counts = r.groupBy("area_name", "address").agg(F.count(F.lit(1)).alias("n"), F.min("_d").alias("first_occ"))
     top = top_n_per_group(counts, ["area_name"], [F.col("n").desc(), F.col("address").asc()], n)
@@ -257,8 +257,8 @@ def repeat_location_hotspots(spark: SparkSession, sf_dir: str, n: int = 10) -> D
 
 def weekday_closure_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reports and closed share per offence class and weekday (1 Monday .. 7 Sunday)."""
-    r = clean_reports(spark, sf_dir).withColumn("_occ", parse_stamp("date_occ")).filter(F.col("_occ").isNotNull())
-    weekday = ((F.dayofweek("_occ") + 5) % 7 + 1).cast("int")
+    r = clean_reports(spark, sf_dir).filter("occurred is not null")
+    weekday = ((F.dayofweek("occurred") + 5) % 7 + 1).cast("int")
     return (
         r.groupBy("part_1_2", weekday.alias("weekday"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("closed"))
@@ -279,7 +279,7 @@ def cross_street_intersections(spark: SparkSession, sf_dir: str, n: int = 10) ->
     place = F.concat_ws(" & ", F.least(a, b), F.greatest(a, b))
     counts = r.groupBy("area_name", place.alias("intersection")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct(F.year(parse_stamp("date_occ"))).alias("years"),
+        F.count_distinct(F.year("occurred")).alias("years"),
     )
     top = top_n_per_group(counts, ["area_name"], [F.col("n").desc(), F.col("intersection").asc()], n)
     return top.select("area_name", F.col("rank").cast("int"), "intersection", "n", "years")

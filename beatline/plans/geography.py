@@ -30,10 +30,10 @@ from beatline.operators.polygons import (
     split_at_vertices,
 )
 from beatline.sources.blocks import block_features, city_blocks, distinct_blocks
-from beatline.functions.parsing import is_closed, parse_stamp
+from beatline.functions.parsing import is_closed
 from beatline.plans.stations import station_points, with_own_station
 from beatline.sources.dimensions import descent_labels, label_descent, zip_incomes
-from beatline.sources.incidents import clean_reports, located
+from beatline.sources.incidents import located_reports
 
 # Grid resolution of the point-in-region join, in cells per degree.
 CELLS_PER_DEGREE = 64
@@ -240,11 +240,6 @@ def block_income_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def located_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """De-duplicated reports of both releases with a usable point (px, py)."""
-    return located(clean_reports(spark, sf_dir))
-
-
 def location_grid_heatmap(spark: SparkSession, sf_dir: str, cells_per_degree: int = 64) -> DataFrame:
     """Located reports per grid cell (1/cells_per_degree degree) and occurrence year."""
     g = float(cells_per_degree)
@@ -252,7 +247,7 @@ def location_grid_heatmap(spark: SparkSession, sf_dir: str, cells_per_degree: in
     return pts.groupBy(
         F.floor(F.col("px") * g).alias("cell_x"),
         F.floor(F.col("py") * g).alias("cell_y"),
-        F.year(parse_stamp("date_occ")).alias("year"),
+        F.year("occurred").alias("year"),
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -269,7 +264,7 @@ def incidents_per_block(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incidents_per_community(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Located reports strictly inside each dissolved community, by occurrence year."""
     cells = stored_community_cells(spark, sf_dir)
-    pts = located_reports(spark, sf_dir).select("px", "py", F.year(parse_stamp("date_occ")).alias("year"))
+    pts = located_reports(spark, sf_dir).select("px", "py", F.year("occurred").alias("year"))
     return points_in_regions(pts, cells, ["comm"]).groupBy("comm", "year").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -306,7 +301,7 @@ def closure_rate_by_community_year(spark: SparkSession, sf_dir: str) -> DataFram
     cells = stored_community_cells(spark, sf_dir, include_null=False)
     pts = (
         located_reports(spark, sf_dir)
-        .select("px", "py", F.year(parse_stamp("date_occ")).alias("year"), is_closed("status_desc").alias("_closed"))
+        .select("px", "py", F.year("occurred").alias("year"), is_closed("status_desc").alias("_closed"))
         .filter(F.col("year").isNotNull())
     )
     placed = points_in_regions(pts, cells, ["comm"])

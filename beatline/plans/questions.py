@@ -26,7 +26,6 @@ from beatline.plans.geography import CELLS_PER_DEGREE, block_edges, stored_commu
 from beatline.sources.blocks import block_features, city_blocks
 from beatline.sources.dimensions import descent_labels, label_descent
 from beatline.sources.incidents import (
-    INCIDENT_COLUMNS,
     clean_reports,
     located,
     read_release,
@@ -65,8 +64,10 @@ def age_band_counts_all_rows(spark: SparkSession, sf_dir: str, phrase: str = ASS
     return _age_bands(read_releases(spark, sf_dir), phrase)
 
 
-def _top3(rates: DataFrame, n: int) -> DataFrame:
-    top = top_n_per_group(rates, ["year"], [F.col("closed_pct").desc(), F.col("area_name").asc()], n)
+def closure_top3(reports: DataFrame, n: int = 3) -> DataFrame:
+    """Per occurrence year, the n divisions with the highest closed share."""
+    order = [F.col("closed_pct").desc(), F.col("area_name").asc()]
+    top = top_n_per_group(closure_rates(reports), ["year"], order, n)
     return top.select("year", "area_name", "closed_pct", F.col("rank").cast("int")).orderBy("year", "rank")
 
 
@@ -75,7 +76,7 @@ def closure_top3_by_year(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFr
 
     Header rows have no valid year, so they drop out either way.
     """
-    return _top3(closure_rates(clean_reports(spark, sf_dir)), n)
+    return closure_top3(clean_reports(spark, sf_dir), n)
 
 
 def closure_top3_by_year_rounded(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,11 +90,6 @@ def closure_top3_by_year_rounded(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.sql(CLOSURE_TOP3_ROUNDED_SQL)
 
 
-def closure_top3_from_merged(spark: SparkSession, merged_dir: str, n: int = 3) -> DataFrame:
-    """The yearly top three read from the merged columnar copy (a Parquet folder)."""
-    return _top3(closure_rates(spark.read.parquet(merged_dir).select(*INCIDENT_COLUMNS)), n)
-
-
 def community_income_profile(spark: SparkSession, sf_dir: str, hint: str | None = None) -> DataFrame:
     """Population, households, mean ZIP income and income per capita per community.
 

@@ -12,21 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.parsing import parse_stamp
-from beatline.operators.storage import fingerprint_work_dir, has_success_marker, source_work_dir
-from beatline.plans.questions import closure_top3_from_merged
+from beatline.operators.storage import has_success_marker, source_work_dir
+from beatline.plans.questions import closure_top3
 from beatline.sources.dimensions import zip_incomes
 from beatline.sources.incidents import (
     INCIDENT_COLUMNS,
     all_report_rows,
-    check_incident_schema,
-    clean_reports,
+    clean_rows,
+    distinct_rows,
+    distinct_rows_path,
     drop_header_rows,
     is_header_row,
-    RELEASES,
     read_release,
     read_releases,
-    release_path,
-    row_key,
     typed_columns,
     with_point,
 )
@@ -84,30 +82,18 @@ def year_text_counts(spark: SparkSession, sf_dir: str, year: int = 2015) -> Data
     )
 
 
-def _row_presence(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Distinct full rows of both releases with how often each release holds them.
-
-    One shuffle on the whole row; later steps aggregate this much smaller table.
-    """
-    tagged = read_releases(spark, sf_dir, tagged=True)
-    return tagged.groupBy(row_key()).agg(
-        F.count_if(F.col("release") == "2010s").alias("n_2010s"),
-        F.count_if(F.col("release") == "2020s").alias("n_2020s"),
-    ).select("_row.*", "n_2010s", "n_2020s")
-
-
 def release_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of each release, of both, of distinct rows, headers and overlap."""
-    p = _row_presence(spark, sf_dir).withColumn("_header", is_header_row())
+    p = distinct_rows(spark, sf_dir)
     totals = p.agg(
         F.sum("n_2010s").alias("rows_2010s"),
         F.sum("n_2020s").alias("rows_2020s"),
         F.sum(F.col("n_2010s") + F.col("n_2020s")).alias("rows_all"),
-        F.coalesce(F.sum(F.when(F.col("_header"), F.col("n_2010s") + F.col("n_2020s"))), F.lit(0)).alias(
+        F.coalesce(F.sum(F.when(F.col("header"), F.col("n_2010s") + F.col("n_2020s"))), F.lit(0)).alias(
             "header_rows"
         ),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct(F.when(~F.col("_header"), F.col("dr_no"))).alias("distinct_reports"),
+        F.count_distinct(F.when(~F.col("header"), F.col("dr_no"))).alias("distinct_reports"),
         F.count_if((F.col("n_2010s") > 0) & (F.col("n_2020s") > 0)).alias("in_both"),
     )
     cols = ["rows_2010s", "rows_2020s", "rows_all", "header_rows", "distinct_rows", "distinct_reports", "in_both"]
@@ -117,7 +103,7 @@ def release_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def report_version_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Report numbers with at least two differing versions (distinct full rows)."""
-    p = _row_presence(spark, sf_dir).filter(~is_header_row())
+    p = distinct_rows(spark, sf_dir).filter(~F.col("header"))
     per_report = p.groupBy("dr_no").agg(
         F.sum(F.col("n_2010s") + F.col("n_2020s")).alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -131,7 +117,7 @@ def report_version_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def release_overlap_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per report year, older-release rows that reappear identically in the newer one."""
-    p = _row_presence(spark, sf_dir).filter((F.col("n_2010s") > 0) & ~is_header_row())
+    p = distinct_rows(spark, sf_dir).filter((F.col("n_2010s") > 0) & ~F.col("header"))
     newer_ids = read_release(spark, sf_dir, "2020s").select("dr_no").distinct().withColumn("_in_newer", F.lit(True))
     joined = p.join(newer_ids, "dr_no", "left")
     return joined.groupBy(F.year(parse_stamp("date_rptd")).alias("report_year")).agg(
@@ -146,46 +132,25 @@ def zip_income_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     return zip_incomes(spark, sf_dir)
 
 
-def write_merged_copy(spark: SparkSession, sf_dir: str, out_dir: str, files: int | None = None) -> str:
-    """Write the de-duplicated union of both releases as a Parquet folder.
-
-    The write replaces any earlier copy.  A stopped or failed write leaves no
-    `_SUCCESS` marker, and readers refuse such a folder; re-running replaces
-    it with one complete copy.  `files` optionally fixes the number of files.
-    """
-    merged = clean_reports(spark, sf_dir)
-    if files:
-        merged = merged.repartition(files)
-    merged.write.mode("overwrite").parquet(out_dir)
-    return out_dir
-
-
-def read_merged_copy(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The merged copy, by folder; refuses a folder whose write did not finish."""
-    if not has_success_marker(spark, out_dir):
-        raise FileNotFoundError(f"no complete merged copy at {out_dir}")
-    return check_incident_schema(spark.read.parquet(out_dir), out_dir)
-
-
-def merged_copy_dir(spark: SparkSession, sf_dir: str) -> str:
-    """Default folder of the merged copy for the current files of both releases."""
-    return fingerprint_work_dir(spark, "incident_release_merge", [release_path(sf_dir, t) for t in RELEASES])
+def read_merged_copy(spark: SparkSession, copy_dir: str) -> DataFrame:
+    """The clean reports of a merged copy, by folder; refuses one whose write did not finish."""
+    if not has_success_marker(spark, copy_dir):
+        raise FileNotFoundError(f"no complete merged copy at {copy_dir}")
+    return clean_rows(spark.read.parquet(copy_dir))
 
 
 def incident_release_merge(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge both releases into one de-duplicated columnar copy and read it back."""
-    target = out_dir or merged_copy_dir(spark, sf_dir)
-    write_merged_copy(spark, sf_dir, target)
-    return read_merged_copy(spark, target)
+    """Merge both releases into one de-duplicated columnar copy and read it back.
+
+    The copy is the stored table that other jobs read.  Unchanged inputs keep
+    it, so results handed out earlier stay readable.
+    """
+    return read_merged_copy(spark, distinct_rows_path(spark, sf_dir, out_dir)).select(*INCIDENT_COLUMNS)
 
 
 def closure_top3_from_copy(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """The yearly top-three closure ranking computed from the merged copy."""
-    target = out_dir or merged_copy_dir(spark, sf_dir)
-    if not has_success_marker(spark, target):
-        write_merged_copy(spark, sf_dir, target)
-    read_merged_copy(spark, target)
-    return closure_top3_from_merged(spark, target)
+    return closure_top3(read_merged_copy(spark, distinct_rows_path(spark, sf_dir, out_dir)))
 
 
 __all__ = [
@@ -198,7 +163,6 @@ __all__ = [
     "report_version_audit",
     "release_overlap_by_year",
     "zip_income_clean",
-    "write_merged_copy",
     "read_merged_copy",
     "incident_release_merge",
     "closure_top3_from_copy",

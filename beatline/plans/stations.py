@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.geo import EARTH_RADIUS_M, haversine_km
 from beatline.sources.dimensions import station_points as _typed_stations
-from beatline.sources.incidents import all_report_rows, clean_reports, located, read_release
+from beatline.sources.incidents import all_report_rows, located, located_reports, read_release
 
 
 def station_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def station_list(stations: DataFrame):
 def nearest_station_mismatch(spark: SparkSession, sf_dir: str, radius_m: float = EARTH_RADIUS_M) -> DataFrame:
     """Per division: reports nearer to another division's station than their own."""
     stations = station_points(spark, sf_dir)
-    pts = located(clean_reports(spark, sf_dir)).select("area_name", "px", "py")
+    pts = located_reports(spark, sf_dir).select("area_name", "px", "py")
     own = with_own_station(pts, stations, radius_m).filter(F.col("distance_km").isNotNull())
     nearest = F.array_min(
         F.transform(
@@ -96,7 +96,7 @@ def approx_distance_quantiles(spark: SparkSession, sf_dir: str, accuracy: int =
     costs one sketch, not a sort of its rows.  Rank error is at most
     n / accuracy.
     """
-    pts = located(clean_reports(spark, sf_dir)).select("area_name", "px", "py")
+    pts = located_reports(spark, sf_dir).select("area_name", "px", "py")
     d = with_own_station(pts, station_points(spark, sf_dir)).filter(F.col("distance_km").isNotNull())
     q = F.percentile_approx("distance_km", [0.5, 0.9], accuracy)
     return d.groupBy("area_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.parsing import coordinate, parse_int, parse_stamp
+from beatline.operators.storage import has_shared_root, stored_path
 from beatline.sources.files import read_quoted_csv
 
 # The 28 columns of an incident export, in file order, with the label each
@@ -136,32 +137,57 @@ def distinct_reports(df: DataFrame) -> DataFrame:
     return df.select(row_key()).distinct().select("_row.*")
 
 
-def compute_clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The set union of both releases without header rows, as a plan."""
-    return distinct_reports(drop_header_rows(read_releases(spark, sf_dir)))
+def compute_distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table behind `distinct_rows`, as a plan: one shuffle on the whole row."""
+    tagged = read_releases(spark, sf_dir, tagged=True)
+    held = [F.count_if(F.col("release") == tag).alias(f"n_{tag}") for tag in RELEASES]
+    rows = tagged.groupBy(row_key()).agg(*held).select("_row.*", *[f"n_{tag}" for tag in RELEASES])
+    return with_point(rows).withColumns({"occurred": parse_stamp("date_occ"), "header": is_header_row()})
 
 
-def clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The set union of both releases without header rows: the shared input
-    of most jobs.
+def distinct_rows_path(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> str:
+    """Folder of the complete stored copy of `distinct_rows`, written if there is none.
 
-    With shared storage configured, the union is written once as a Parquet
-    copy named by a fingerprint of the input files, and every later job
-    reads that copy: a columnar scan of only the columns it needs, with no
-    whole-row shuffle.  Changed inputs get a new fingerprint and a new copy;
-    a copy whose write did not finish is rewritten.
+    The copy lies under `out_dir`, by default in the shared folder, and is named by a
+    fingerprint of the input files: unchanged inputs leave it alone, changed
+    ones get a copy of their own.
+    """
+    return stored_path(
+        spark,
+        "distinct_rows",
+        [release_path(sf_dir, tag) for tag in RELEASES],
+        lambda: compute_distinct_rows(spark, sf_dir),
+        root=out_dir,
+    )
+
+
+def distinct_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every distinct row of both releases once, header rows included.
+
+    Columns: the 28 text fields; n_2010s and n_2020s, how often each release
+    holds the row; occurred, px and py, the typed date and point; header.
+    With shared storage configured the table is written once, and every later
+    job scans only the columns it needs, with no whole-row shuffle.
     """
-    from beatline.operators.storage import stored_table
+    if not has_shared_root(spark):
+        return compute_distinct_rows(spark, sf_dir)
+    return spark.read.parquet(distinct_rows_path(spark, sf_dir))
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """The report rows of `distinct_rows`: 28 text fields, occurred, px and py."""
+    return rows.filter(~F.col("header")).select(*INCIDENT_COLUMNS, "occurred", "px", "py")
 
-    paths = [release_path(sf_dir, tag) for tag in RELEASES]
 
-    def build() -> DataFrame:
-        for p in paths:
-            read_release_parquet(spark, p)
-        return compute_clean_reports(spark, sf_dir)
+def clean_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The set union of both releases without header rows: the shared input
+    of most jobs.  `occurred`, `px` and `py` hold the typed date and point."""
+    return clean_rows(distinct_rows(spark, sf_dir))
+
 
-    copy = stored_table(spark, "clean_reports", paths, build)
-    return check_incident_schema(copy.select(*copy.columns), "stored union")
+def located_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """De-duplicated reports of both releases with a usable point (px, py)."""
+    return clean_reports(spark, sf_dir).filter("px is not null and py is not null")
 
 
 def all_report_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -201,10 +227,6 @@ def located(df: DataFrame) -> DataFrame:
 
 
 def clean_reports_by_release(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """`clean_reports` plus `release`: the earliest release that holds each row.
-
-    The same single whole-row aggregation as plain de-duplication, carrying
-    the smallest release tag along.
-    """
-    tagged = drop_header_rows(read_releases(spark, sf_dir, tagged=True))
-    return tagged.groupBy(row_key()).agg(F.min("release").alias("release")).select("_row.*", "release")
+    """The 28 text fields of each clean report and `release`, the earliest release that holds it."""
+    rows = distinct_rows(spark, sf_dir).filter(~F.col("header"))
+    return rows.select(*INCIDENT_COLUMNS, F.when(F.col("n_2010s") > 0, "2010s").otherwise("2020s").alias("release"))

@@ -121,11 +121,13 @@ def test_upsert_keeps_newest_release_and_ignores_reapplication(spark, tiny, scra
 def test_merged_copy_is_complete_and_rerunnable(spark, tiny, scratch_dir):
     out = os.path.join(scratch_dir, "merged")
     first = releases.incident_release_merge(spark, tiny, out)
-    want = clean_reports(spark, tiny)
+    want = clean_reports(spark, tiny).select(*INCIDENT_COLUMNS)
     assert first.count() == want.count()
     assert first.exceptAll(want).count() == 0
     second = releases.incident_release_merge(spark, tiny, out)
     assert second.exceptAll(want).count() == 0 and second.count() == want.count()
+    # A second merge leaves the first one's result readable.
+    assert first.exceptAll(second).count() == 0
     assert first.columns == INCIDENT_COLUMNS
     ranked = releases.closure_top3_from_copy(spark, tiny, out).collect()
     from beatline.plans.questions import closure_top3_by_year
