@@ -149,17 +149,21 @@ def city_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
     Holes come from the Euler characteristic of the block complex
     (vertices - edges + faces, a face with h holes counting 1 - h) and the
     number of connected pieces: holes = pieces - characteristic.  Pieces are
-    connected components of blocks that share a vertex.
+    connected components of block parts that share a vertex.  A hole that
+    touches another ring of its part counts as one ring with it.
     """
     blocks = city_blocks(block_features(spark, sf_dir)).withColumn("_all", F.lit(1))
     edges = block_edges(blocks, ["_all"])
     boundary = dissolve(edges, ["_all"])
     rings = explode_rings(blocks, ["objectid"])
-    # Blocks sharing a vertex are linked to the smallest block at that vertex.
-    verts = edges.select("objectid", F.col("x1").alias("vx"), F.col("y1").alias("vy")).distinct()
-    hub = verts.groupBy("vx", "vy").agg(F.min("objectid").alias("_hub"))
-    links = verts.join(hub, ["vx", "vy"]).select(F.col("objectid").alias("src"), F.col("_hub").alias("dst"))
-    comps = connected_components(blocks.select(F.col("objectid").alias("node")), links)
+    # Parts sharing a vertex are linked to the smallest part at that vertex.
+    node = F.struct("objectid", "part").alias("node")
+    verts = edges.groupBy(node, F.col("x1").alias("vx"), F.col("y1").alias("vy")).agg(
+        (F.count_distinct("ring") - 1).alias("_touching")
+    )
+    hub = verts.groupBy("vx", "vy").agg(F.min("node").alias("_hub"))
+    links = verts.join(hub, ["vx", "vy"]).select(F.col("node").alias("src"), F.col("_hub").alias("dst"))
+    comps = connected_components(rings.select(node), links)
     row = _one_row(
         {
             "n_blocks": blocks.agg(F.countDistinct("objectid")),
@@ -168,6 +172,7 @@ def city_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
             "v": edge_vertices(edges).agg(F.count(F.lit(1))),
             "e": canonical_edge(edges).select("ax", "ay", "bx", "by").distinct().agg(F.count(F.lit(1))),
             "f": rings.groupBy("objectid", "part").agg(F.count(F.lit(1)).alias("_r")).agg(F.sum(2 - F.col("_r"))),
+            "t": verts.agg(F.sum("_touching")),
             "c": comps.agg(F.countDistinct("component")),
         }
     )
@@ -175,7 +180,7 @@ def city_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("n_blocks").cast("bigint"),
         F.coalesce("area_sq_deg", F.lit(0.0)).alias("area_sq_deg"),
         F.coalesce("perimeter_deg", F.lit(0.0)).alias("perimeter_deg"),
-        (F.col("c") - (F.col("v") - F.col("e") + F.col("f"))).cast("bigint").alias("n_holes"),
+        (F.col("c") - (F.col("v") - F.col("e") + F.col("f") + F.col("t"))).cast("bigint").alias("n_holes"),
     )
 
 

@@ -266,6 +266,20 @@ def test_city_holes_counted_on_made_up_tiles(spark, monkeypatch):
     assert row.perimeter_deg == pytest.approx(12.0 + 4.0 + 16.0 + 8.0)
 
 
+@pytest.mark.parametrize(
+    ("polygons", "holes"),
+    [
+        ([[[square(0, 0)], [square(5, 5)]]], 0),  # one block of two separate parts
+        # A hole that touches its outer ring in one vertex.
+        ([[[square(0, 0, 4.0), [[0.0, 0.0], [1.0, 2.0], [2.0, 1.0], [0.0, 0.0]]]]], 1),
+    ],
+)
+def test_city_holes_of_odd_shapes(spark, monkeypatch, polygons, holes):
+    df = blocks_df(spark, [(i, "a", "Los Angeles", p) for i, p in enumerate(polygons)])
+    monkeypatch.setattr(geography, "block_features", lambda spark, sf_dir: df)
+    assert geography.city_outline(spark, "unused").first().n_holes == holes
+
+
 def test_boundary_drift_accounts_for_every_placed_report(spark, sf_tiny):
     drift = geography.division_boundary_drift(spark, sf_tiny).collect()
     outside = geography.incidents_outside_city(spark, sf_tiny).collect()
