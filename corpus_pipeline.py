@@ -18,8 +18,13 @@ from beatline.operators.storage import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters or without a clear language; fill in missing languages."""
+    """Drop texts without letters or without a clear language; fill in missing languages.
+
+    Where no document has a language to learn from, every text with letters stays.
+    """
     model = language_id.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model, docs.columns).filter("not ambiguous")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -37,6 +37,13 @@ def test_stages_on_made_up_documents(spark, scratch_dir):
     assert all(r.exact and r.n_tokens == len(r.ids) for r in seen["tokens"].values())
 
 
+def test_corpus_without_language_labels(spark, scratch_dir):
+    rows = [(1, "some words", None), (2, "12 34 !!", None), (3, "\u6587\u5b57", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_run(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert 100 < len(rows) < 200 and all(r.exact for r in rows)
