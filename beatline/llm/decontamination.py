@@ -4,12 +4,16 @@ An item of n words may differ from its copy in a text by up to k word edits.
 Cut into k + 1 pieces, at least one piece of it then stands in the text
 unchanged.  Exact hits of the pieces' first words are looked up in a hash table;
 around each hit Myers' bit-parallel algorithm, with words as its letters,
-computes the distance of the whole item.
+computes the distance of the whole item.  In scripts written without spaces,
+every character counts as a word.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark.sql import types as T
 
 from beatline.llm.text import documents, map_texts, plain_words
 
-# Words of a piece that are looked up; no piece is shorter.
+# Words of a piece that are looked up; a shorter piece is looked up whole.
 PIECE_WORDS = 4
 # Share of an item's words that may be edited.
 MAX_ERRORS = 0.2
@@ -29,38 +33,65 @@ ITEMS_PER_PASS = 50_000
 _TABLE_BITS = 20
 
 
+# Thai to Burmese, Khmer, smaller scripts of the region, kana, bopomofo, Han.
+_SPACELESS = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua9e0-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]+"
+)
+# Signs and spaces outside ASCII.
+_SIGNS = re.compile(f"[{''.join(c for c in map(chr, range(128, 1 << 16)) if unicodedata.category(c)[0] in 'PSZ')}]+")
+
+
+def split_words(text: str) -> np.ndarray:
+    """Word hashes that ignore case and punctuation, one for each character of a script without spaces."""
+    if not text.isascii():
+        text = _SPACELESS.sub(lambda run: f" {' '.join(run[0])} ", _SIGNS.sub(" ", text))
+    return plain_words(text)
+
+
 def error_budget(words: int, max_errors: float = MAX_ERRORS) -> int:
     """Word edits allowed for an item, few enough to leave pieces of PIECE_WORDS words."""
     return max(0, min(int(words * max_errors), words // PIECE_WORDS - 1))
 
 
-def _runs(words: np.ndarray) -> np.ndarray:
-    """A hash of every run of PIECE_WORDS words."""
-    n = len(words) - PIECE_WORDS + 1
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of `size` words."""
+    n = len(words) - size + 1
     out = words[: max(n, 0)].copy()
-    for k in range(1, PIECE_WORDS):
+    for k in range(1, size if n > 0 else 1):
         out *= np.uint64(0x9FB21C651E98DF25)
         out += words[k : n + k]
     return out
 
 
 class Items:
-    """Benchmark items prepared for the search."""
+    """Benchmark items prepared for the search: pieces and a table of their hashes, by length looked up."""
 
     def __init__(self, items: list[tuple[int, str]], max_errors: float = MAX_ERRORS):
         self.ids = [i for i, _ in items]
-        self.words = [plain_words(t) for _, t in items]
+        self.words = [split_words(t) for _, t in items]
         self.budgets = [error_budget(len(w), max_errors) for w in self.words]
-        self.pieces: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self.table = np.zeros(1 << _TABLE_BITS, dtype=bool)
+        self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self.tables: dict[int, np.ndarray] = {}
         for k, (words, budget) in enumerate(zip(self.words, self.budgets)):
-            if len(words) < PIECE_WORDS:
+            if not len(words):
                 continue
+            size = min(len(words) // (budget + 1), PIECE_WORDS)
+            if size not in self.tables:
+                self.pieces[size], self.tables[size] = defaultdict(list), np.zeros(1 << _TABLE_BITS, dtype=bool)
             starts = [len(words) * p // (budget + 1) for p in range(budget + 1)]
-            runs = _runs(words)
+            runs = _runs(words, size)
             for at in starts:
-                self.pieces[int(runs[at])].append((k, at))
-            self.table[runs[starts] >> np.uint64(64 - _TABLE_BITS)] = True
+                self.pieces[size][int(runs[at])].append((k, at))
+            self.tables[size][runs[starts] >> np.uint64(64 - _TABLE_BITS)] = True
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item number, where it would start) for every piece that stands in a text."""
+        for size, table in self.tables.items():
+            runs = _runs(words, size)
+            for at in np.flatnonzero(table[runs >> np.uint64(64 - _TABLE_BITS)]).tolist():
+                for k, offset in self.pieces[size].get(int(runs[at]), ()):
+                    yield k, at - offset
 
 
 def edit_distance(item: list[int], window: list[int]) -> int:
@@ -92,27 +123,22 @@ def edit_distance(item: list[int], window: list[int]) -> int:
 
 def find_items(text: str | None, items: Items) -> list[tuple[int, int, int]]:
     """(item number, word edits, word position) of the closest copy of each item in a text."""
-    words = plain_words(text) if text else np.zeros(0, dtype=np.uint64)
-    if len(words) < PIECE_WORDS:
-        return []
-    runs = _runs(words)
+    words = split_words(text) if text else np.zeros(0, dtype=np.uint64)
     best: dict[int, tuple[int, int]] = {}
     tried = set()
-    for at in np.flatnonzero(items.table[runs >> np.uint64(64 - _TABLE_BITS)]).tolist():
-        for k, offset in items.pieces.get(int(runs[at]), ()):
-            start = at - offset
-            if (k, start) in tried or best.get(k, (1,))[0] == 0:
-                continue
-            tried.add((k, start))
-            item, budget = items.words[k], items.budgets[k]
-            if start >= 0 and np.array_equal(words[start : start + len(item)], item):
-                best[k] = (0, start)
-                continue
-            if budget:
-                window = words[max(0, start - budget) : start + len(item) + budget]
-                distance = edit_distance(item.tolist(), window.tolist())
-                if distance <= budget and distance < best.get(k, (budget + 1,))[0]:
-                    best[k] = (distance, max(0, start))
+    for k, start in items.hits(words):
+        if (k, start) in tried or best.get(k, (1,))[0] == 0:
+            continue
+        tried.add((k, start))
+        item, budget = items.words[k], items.budgets[k]
+        if start >= 0 and np.array_equal(words[start : start + len(item)], item):
+            best[k] = (0, start)
+            continue
+        if budget:
+            window = words[max(0, start - budget) : start + len(item) + budget]
+            distance = edit_distance(item.tolist(), window.tolist())
+            if distance <= budget and distance < best.get(k, (budget + 1,))[0]:
+                best[k] = (distance, max(0, start))
     return [(k, *found) for k, found in sorted(best.items())]
 
 
@@ -126,10 +152,10 @@ def find_leaks(
     """Documents that hold a benchmark item, with up to `max_errors` of its words edited.
 
     benchmark: item_id, text.  Output, one row per document and item found: id,
-    item_id, n_edits, word_at.  Case and punctuation don't count.  Items under
-    four words are everyday speech and are not searched for; null texts hold
-    and leak nothing.  A benchmark of any size is searched for in passes of
-    bounded size; an item listed twice is reported once per listing.
+    item_id, n_edits, word_at.  Case and punctuation don't count.  Items too
+    short for an edit are found as exact copies; null texts and those without
+    words hold and leak nothing.  A benchmark of any size is searched for in
+    passes of bounded size; an item listed twice is reported once per listing.
     """
     usable = benchmark.filter("text is not null").select("item_id", "text")
     passes = usable.count() // ITEMS_PER_PASS + 1

@@ -58,6 +58,16 @@ def test_every_leak_within_the_budget_is_found(spark):
     assert all(got[k] >= want[k] for k in want)
 
 
+def test_short_items_and_scripts_without_spaces():
+    """The items are made up for the test."""
+    texts = ["Who knows?", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f", "\u0e40\u0e21\u0e37\u0e2d\u0e07\u0e2b\u0e25\u0e27\u0e07", "yes"]
+    items = leaks.Items(list(enumerate(texts)))
+    for k, text in enumerate(texts):
+        around = f"so, {text} then" if text.isascii() else f"\u6211\u4eec{text.strip(chr(0xff1f))}\u5462\u3002"
+        assert [(i, edits) for i, edits, _ in leaks.find_items(around, items)] == [(k, 0)]
+    assert leaks.find_items("who else knows", items) == []
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(leaks, "ITEMS_PER_PASS", 2)
     item = "What is the capital of France, and why?"
