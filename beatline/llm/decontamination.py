@@ -50,8 +50,8 @@ def split_words(text: str) -> np.ndarray:
 
 
 def error_budget(words: int, max_errors: float = MAX_ERRORS) -> int:
-    """Word edits allowed for an item, few enough to leave pieces of PIECE_WORDS words."""
-    return max(0, min(int(words * max_errors), words // PIECE_WORDS - 1))
+    """Word edits allowed for an item; at least one word must stay."""
+    return max(0, min(int(words * max_errors + 1e-9), words - 1))
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:

@@ -58,6 +58,17 @@ def test_every_leak_within_the_budget_is_found(spark):
     assert all(got[k] >= want[k] for k in want)
 
 
+@pytest.mark.parametrize("n", [5, 7, 10, 11, 15, 40])
+def test_a_fifth_of_the_words_may_be_edited(n):
+    words = [f"w{i}" for i in range(n)]
+    items = leaks.Items([(1, " ".join(words))])
+    for shift in range(n):
+        copy = list(words)
+        for k in range(n // 5):
+            copy[(shift + k * n // (n // 5)) % n] = "new"
+        assert [(k, edits) for k, edits, _ in leaks.find_items("so " + " ".join(copy) + " then", items)] == [(0, n // 5)]
+
+
 def test_short_items_and_scripts_without_spaces():
     """The items are made up for the test."""
     texts = ["Who knows?", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f", "\u0e40\u0e21\u0e37\u0e2d\u0e07\u0e2b\u0e25\u0e27\u0e07", "yes"]
