@@ -87,7 +87,28 @@ def test_licences_in_paragraphs(spark, licence_model):
     docs = spark.createDataFrame([(*r, "x") for r in texts + ODD[:4]], "doc_id long, text string, family string")
     got = licenses.find_licences(docs, licence_model).collect()
     found = {(r.doc_id, r.paragraph, r.family) for r in got}
-    assert {(1, 1, "MIT"), (1, 4, "GPL"), (4, 0, "MIT")} <= found and {d for d, *_ in found} == {1, 4}
+    assert {(1, 1, "MIT"), (1, 4, "GPL"), (4, 0, "MIT"), (2, 0, "MIT")} <= found and {d for d, *_ in found} == {1, 2, 4}
+
+
+@pytest.mark.parametrize("name", ["General", "Lesser General"])
+def test_wrapped_notices(licence_model, name):
+    notice = f"""
+     * Copyright the authors of this library
+     *
+     * This library is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {name} Public License as published by
+     * the Free Software Foundation, either version 3 of the License, or
+     */"""
+    found = [(line, family) for line, family, *_ in licence_model.find(notice)]
+    assert found == [(3, "LGPL" if "Lesser" in name else "GPL")]
+    assert licence_model.find(notice.replace("* it under", "*\n     * it under")) == []
+
+
+def test_two_licences_in_one_line(licence_model):
+    both = "Licensed under the MIT License and the Apache License, Version 2.0."
+    assert [family for _, family, *_ in licence_model.find(both)] == ["Apache", "MIT"]
+    both = " ".join(licenses.TEMPLATES["GPL"][:1] + licenses.TEMPLATES["CC-BY-SA"][1:])
+    assert [family for _, family, *_ in licence_model.find(both)] == ["CC-BY-SA", "GPL"]
 
 
 def test_pruned_paragraphs_have_no_licence(licence_model):
