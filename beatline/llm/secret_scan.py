@@ -6,10 +6,10 @@ ones: tokens are marked as the beginning, the inside or the outside of a secret
 by their shape, their neighbours, the words before them and features of the
 file.
 
-Only tokens in a run of key characters that holds a digit can be part of a
-secret; every other token is outside by definition.  The chain therefore falls
-apart into short independent chains, and decoding each by Viterbi decodes the
-whole text exactly.
+Tokens can be part of a secret in a long run of key characters that holds a
+digit, and in any run right behind a word that introduces secrets; every other
+token is outside by definition.  The chain therefore falls apart into short
+independent chains, and decoding each by Viterbi decodes the whole text exactly.
 """
 
 from __future__ import annotations
@@ -47,11 +47,23 @@ KINDS = [*PATTERNS, TAGGED]
 
 # Training also sees each find rewritten: another way to introduce a secret,
 # with a secret over another alphabet, and harmless strings that hold digits.
-LEADS = ["pwd ", "credential=", "Authorization: Bearer ", "passphrase = ", 'private_key: "', "auth: "]
+LEADS = ["pwd ", "credential=", "Authorization: Bearer ", "passphrase = ", 'private_key: "', "auth: ", "password is "]
 ALPHABETS = [string.ascii_letters + string.digits, string.hexdigits, string.ascii_letters + string.digits + "-_."]
 HARMLESS = ["on 0000-00-00T00:00:00 ", "build_0.0.0-rc00 ", "see example.org/page/0000.html ", "file report_0000_final.txt "]
 
+# Harmless text behind words that can introduce a secret; {} is a word of the text itself.
+PLAIN_LEADS = ["password {} ", "the secret {} ", "a token {} ", "login {}-{} ", "passphrase is {} ", "auth {}, "]
+
 _RUN = re.compile(r"[A-Za-z0-9+/_.=~-]{12,}")
+# A word that introduces secrets, and the run behind it, of whatever characters.
+_LED = re.compile(
+    r"""(?:passwords?|passwd|passphrase|passcode|pwd|secret|token|credentials?|[_\x20-]key|auth|authorization|bearer|login)
+    ["']?(?:\x20?[:=]+\x20?|\x20(?:is|was):?\x20|\x20)["']?(?=([^\s"'`,;<>()]{4,}))""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# One of these stands in every match of _LED; looking for them is far faster.
+_STEMS = ["pass", "pwd", "secret", "token", "credential", "key", "auth", "bearer", "login"]
+_PLAIN_WORD = re.compile(r"[^\W\d_]{3,}")
 _DIGIT = re.compile(r"[0-9]")
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 _WORD = re.compile(r"\w+|[^\w\s]")
@@ -125,10 +137,18 @@ def chain_features(text: str, start: int, end: int, file: str) -> tuple[list[tup
 
 
 def chains(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
-    """Every run of key characters that could hold a secret."""
-    runs = [m.span() for m in _RUN.finditer(text) if _DIGIT.search(m.group())]
-    if not runs:
+    """Every run of characters that could hold a secret."""
+    found = [m.span() for m in _RUN.finditer(text) if _DIGIT.search(m.group())]
+    lower = text.lower()
+    if any(stem in lower for stem in _STEMS):
+        found += [m.span(1) for m in _LED.finditer(text)]
+    if not found:
         return []
+    runs: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if runs and a < runs[-1][1]:
+            a, b = runs[-1][0], max(b, runs.pop()[1])
+        runs.append((a, b))
     marks = sum(map(text.count, "={};<>")) * 200 // len(text)
     file = f"{min(marks, 5)} {min(len(runs), 8) // 3}"
     return [chain_features(text, a, b, file) for a, b in runs]
@@ -200,6 +220,19 @@ def examples(text: str) -> list[Chain]:
             new = "".join(draw.choices(alphabet, k=draw.randint(14, 44)))
             at = len(before) + len(lead)
             out += labelled_chains(before + lead + new + " " + after, [(at, at + len(new))])
+        words = _PLAIN_WORD.findall(before + " " + after) or ["word"]
+        phrase = draw.choice("-_.").join(draw.choices(words, k=draw.randint(3, 5)))
+        short = "".join(draw.choices(string.ascii_letters + string.digits * 3 + "!&@#$", k=draw.randint(7, 13)))
+        numbered = draw.choice(words) + "".join(draw.choices(string.digits, k=draw.randint(1, 4)))
+        for new in [phrase, short, numbered]:
+            lead = draw.choice(LEADS)
+            if new == phrase and lead.strip('" ')[-1] in "=:":
+                # Behind a sign, one word is enough.
+                new = draw.choice([phrase, draw.choice(words)])
+            at = len(before) + len(lead)
+            out += labelled_chains(before + lead + new + " " + after, [(at, at + len(new))])
+        for plain in draw.sample(PLAIN_LEADS, 2):
+            out += labelled_chains(before + plain.format(*draw.choices(words, k=2)) + after, [])
         for plain in draw.sample(HARMLESS, 2):
             plain = re.sub("0", lambda _: draw.choice(string.digits), plain)
             out += labelled_chains(before + plain + after, [])
