@@ -1,63 +1,70 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every step a node takes the
-smallest label among itself, its neighbours and its label's own label.
-Labels only ever name nodes of the same component, so once no label changes
-each component carries its smallest node.  Pointer jumping makes long paths
-converge in a number of steps logarithmic in their length rather than
-linear.  Labels are checkpointed to shared storage after every step, cutting
-lineage so a lost executor recomputes one step, not the whole history; the
-driver only sees whether anything changed.  Steps run in as few tasks as the
+The graph is contracted round by round.  Every node that still has edges joins its
+best neighbour, or stays if it is better itself; edge ends are replaced by the
+nodes they joined, and loops and repeated edges go.  What is left shrinks with
+every round, so the first one costs most.  Even rounds prefer small nodes, which
+takes in a star around its smallest node at once; odd rounds prefer small hashes,
+which shortens long paths by a share of their nodes.  When no edge is left, the
+steps of all rounds are put together from the last to the first.
+
+Each round is checkpointed to shared storage, so a lost executor costs one round;
+the driver only sees whether edges are left.  Rounds run in as few tasks as the
 number of edges asks for, since many steps over many near-empty partitions cost
 more in files than in work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.operators.storage import checkpoint_dir, cut_lineage
 
-# Edges, or node labels, that one task of a step handles.
+# Edges that one task of a round handles.
 ROWS_PER_TASK = 500_000
 
 
-def _smaller_labels(both: DataFrame, labels: DataFrame) -> DataFrame:
-    """One step: node, component and the label `first` that the node began with."""
-    from_nbrs = both.join(labels.select(F.col("node").alias("src"), "component"), "src").select(
-        F.col("dst").alias("node"), "component", F.lit(None).alias("first")
-    )
-    jumped = (
-        labels.select("node", F.col("component").alias("via"))
-        .join(labels.select(F.col("node").alias("via"), "component"), "via")
-        .select("node", "component", F.lit(None).alias("first"))
-    )
-    # The starting label travels beside the candidates, so whether anything
-    # changed is read off the new table without another join.
-    return (
-        labels.unionByName(from_nbrs)
-        .unionByName(jumped)
-        .groupBy("node")
-        .agg(F.min("component").alias("component"), F.min("first").alias("first"))
-    )
+def _joined(edges: DataFrame, turn: int) -> DataFrame:
+    """For every node with edges the one it joins: node, into."""
+
+    def rank(node: Column) -> Column:
+        return F.struct((F.xxhash64(node, F.lit(turn)) if turn % 2 else F.lit(0)).alias("order"), node.alias("into"))
+
+    src, dst = F.col("src"), F.col("dst")
+    ends = F.array(F.struct(src.alias("node"), dst.alias("other")), F.struct(dst.alias("node"), src.alias("other")))
+    near = edges.select(F.inline(ends)).groupBy("node").agg(F.min(rank(F.col("other"))).alias("best"))
+    return near.select("node", F.least("best", rank(F.col("node")))["into"].alias("into"))
+
+
+def _contracted(edges: DataFrame, joined: DataFrame) -> DataFrame:
+    """The edges between joined nodes, each once and without loops."""
+    moved = edges.join(joined.toDF("src", "a"), "src").join(joined.toDF("dst", "b"), "dst").filter("a != b")
+    return moved.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    nodes: column `node`; edges: columns `src`, `dst` (either direction).
-    Output: node, component.  Labels only ever decrease, so the loop ends.
-    Raises NoCheckpointDir in a session without a shared folder.
+    nodes: column `node`; edges: columns `src`, `dst` (either direction), whose ends
+    are all among the nodes.  Output: node, component.  Raises NoCheckpointDir in a
+    session without a shared folder.
     """
     checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    tasks = (both.count() + labels.count()) // ROWS_PER_TASK + 1
-    both, labels = both.coalesce(tasks), labels.coalesce(tasks)
-    while True:
-        started = labels.select("node", "component", F.col("component").alias("first"))
-        labels = cut_lineage(_smaller_labels(both, started).coalesce(tasks))
-        if labels.filter("component != first").isEmpty():
-            return labels.select("node", "component")
+    ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    left = cut_lineage(ordered.filter("src != dst").distinct())
+    tasks = left.count() // ROWS_PER_TASK + 1
+    rounds: list[DataFrame] = []
+    while not left.isEmpty():
+        rounds.append(cut_lineage(_joined(left.coalesce(tasks), len(rounds)).coalesce(tasks)))
+        left = cut_lineage(_contracted(left, rounds[-1]).coalesce(tasks))
+    found = nodes.select("node", F.col("node").alias("part")).distinct()
+    if rounds:
+        last = rounds.pop()
+        for joined in reversed(rounds):
+            further = last.toDF("into", "end")
+            last = joined.join(further, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
+        found = found.join(last, "node", "left").select("node", F.coalesce("into", "part").alias("part"))
+    found = cut_lineage(found)
+    least = found.groupBy("part").agg(F.min("node").alias("component"))
+    return found.join(least, "part").select("node", "component")
