@@ -154,27 +154,31 @@ def links_within(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Ite
                 yield int(order[i]), int(order[j])
 
 
-def compared_blocks(members: DataFrame) -> DataFrame:
-    """Deal cluster members (node, cluster, n_shingles) into blocks to compare.
+def cluster_parts(members: DataFrame) -> DataFrame:
+    """Add to cluster members (node, cluster, n_shingles) how their cluster is compared.
 
-    Small clusters share a block.  A cluster too large for one is cut into
-    parts, and each pair of parts is compared in a block of its own.
-    Output: node, cluster, block, side.
+    Small clusters share one of `shared` blocks.  A cluster too large for one is cut
+    into `parts`, and `own` is the part that the member belongs to.
     """
     cost = F.sum(F.col("n_shingles") + MEMBER_COST)
     sizes = cut_lineage(members.groupBy("cluster").agg(F.ceil(cost / BLOCK_SHINGLES).alias("parts"), cost.alias("cost")))
     small = sizes.filter("parts = 1").agg(F.sum("cost")).first()[0] or 0
-    shared = small // BLOCK_SHINGLES + 1
-    own = F.pmod(F.xxhash64("node"), "parts")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = members.join(sizes, "cluster").select("node", "cluster", "parts", own.alias("own"), other.alias("other"))
+    dealt = members.join(sizes.drop("cost"), "cluster").withColumn("shared", F.lit(small // BLOCK_SHINGLES + 1))
+    return dealt.select("node", "cluster", "parts", "shared", F.pmod(F.xxhash64("node"), "parts").alias("own"))
+
+
+def compared_blocks(sets: DataFrame) -> DataFrame:
+    """Copy the sets of members to the blocks where they are compared.
+
+    Each pair of parts of a large cluster has a block of its own.  Output: node,
+    cluster, block, side (the member's part) and shingles.
+    """
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    dealt = sets.select("*", other)
     pair = F.concat_ws(" ", "cluster", F.least("own", "other"), F.greatest("own", "other"))
-    return dealt.select(
-        "node",
-        "cluster",
-        F.when(F.col("parts") > 1, pair).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(shared)).cast("string")).alias("block"),
-        F.col("own").alias("side"),
-    )
+    together = F.pmod(F.xxhash64("cluster"), "shared").cast("string")
+    block = F.when(F.col("parts") > 1, pair).otherwise(together)
+    return dealt.select("node", "cluster", block.alias("block"), F.col("own").alias("side"), "shingles")
 
 
 def group_near_duplicates(
@@ -195,13 +199,13 @@ def group_near_duplicates(
     edges = cut_lineage(star_edges(nodes))
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     clusters = connected_components(ends, edges).withColumnRenamed("component", "cluster")
-    blocks = compared_blocks(nodes.select("node", "n_shingles").distinct().join(clusters, "node"))
+    members = cluster_parts(nodes.select("node", "n_shingles").distinct().join(clusters, "node"))
 
     def work(texts: list[str | None]) -> list[pa.Array]:
         return [pa.array([shingle_set(t, words).tobytes() for t in texts], type=pa.binary())]
 
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("_body")).join(blocks, "node")
-    sets = map_texts(texts, ["node", "cluster", "block", "side"], "_body", [T.StructField("shingles", T.BinaryType())], work)
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("_body")).join(members, "node")
+    sets = map_texts(texts, members.columns, "_body", [T.StructField("shingles", T.BinaryType())], work)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -212,7 +216,7 @@ def group_near_duplicates(
         return pd.DataFrame(found, columns=["src", "dst"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    links = cut_lineage(sets.groupBy("block").applyInPandas(compare, f"src {kind}, dst {kind}"))
+    links = cut_lineage(compared_blocks(sets).groupBy("block").applyInPandas(compare, f"src {kind}, dst {kind}"))
     linked = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
     groups = classes.join(connected_components(linked, links), "node", "left")
     component = F.coalesce("component", "node", id_col)

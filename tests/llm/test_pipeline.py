@@ -44,6 +44,28 @@ def test_corpus_without_language_labels(spark, scratch_dir):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+CLASHING = ["score", "lang_pred", "ambiguous", "node", "component", "ids", "decoded", "spans", "n_tokens"]
+
+
+def test_clashing_columns_odd_texts_and_no_rows(spark, scratch_dir):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in CLASHING)
+    rest = tuple(range(len(CLASHING)))
+    texts = ["the long road to the old mill " * 5, "a b", None, "", "word " * 300_000]
+    rows = [(i, t, "en" if i % 2 else None, None, None, *rest) for i, t in enumerate(texts * 2)]
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, schema)
+    empty = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs, empty = stage(spark, docs, scratch_dir), stage(spark, empty, scratch_dir)
+        if name != "tokens":
+            assert docs.schema.names == empty.schema.names == [f.split()[0] for f in schema.split(", ")]
+            assert {tuple(r)[5:] for r in docs.collect()} == {rest}
+        docs.write.parquet(f"{scratch_dir}/{name}")
+        docs = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert empty.collect() == []
+    assert len({r.doc_id % 5 for r in docs.collect()}) == docs.count() == 3
+
+
 def test_run(spark, sf001):
     rows = corpus_pipeline.run(spark, sf001).collect()
     assert 100 < len(rows) < 200 and all(r.exact for r in rows)
