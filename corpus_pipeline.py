@@ -25,8 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.train(docs)
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model, docs.columns).filter("not ambiguous")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    # Numbered names keep the documents' columns apart from those of the prediction.
+    own = {name: f"own_{i}" for i, name in enumerate(docs.columns)}
+    found = language_id.identify(docs.toDF(*own.values()), model, list(own.values()), own["text"]).filter("not ambiguous")
+    kept = {**{name: F.col(mine) for name, mine in own.items()}, "lang": F.coalesce(own["lang"], "lang_pred")}
+    return found.select(*[column.alias(name) for name, column in kept.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
