@@ -8,7 +8,7 @@ takes in a star around its smallest node at once; odd rounds prefer small hashes
 which shortens long paths by a share of their nodes.  When no edge is left, the
 steps of all rounds are put together from the last to the first.
 
-Each round is checkpointed to shared storage, so a lost executor costs one round;
+Each round is written to shared storage, so a lost executor costs one round;
 the driver only sees whether edges are left.  Rounds run in as few tasks as the
 number of edges asks for, since many steps over many near-empty partitions cost
 more in files than in work.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.operators.storage import checkpoint_dir, cut_lineage
+from beatline.operators.storage import rewritten
 
 # Edges that one task of a round handles.
 ROWS_PER_TASK = 500_000
@@ -50,14 +50,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     are all among the nodes.  Output: node, component.  Raises NoCheckpointDir in a
     session without a shared folder.
     """
-    checkpoint_dir(edges.sparkSession)
     ordered = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    left = cut_lineage(ordered.filter("src != dst").distinct())
+    left = rewritten(ordered.filter("src != dst").distinct())
     tasks = left.count() // ROWS_PER_TASK + 1
     rounds: list[DataFrame] = []
     while not left.isEmpty():
-        rounds.append(cut_lineage(_joined(left.coalesce(tasks), len(rounds)).coalesce(tasks)))
-        left = cut_lineage(_contracted(left, rounds[-1]).coalesce(tasks))
+        rounds.append(rewritten(_joined(left.coalesce(tasks), len(rounds)).coalesce(tasks)))
+        left = rewritten(_contracted(left, rounds[-1]).coalesce(tasks))
     found = nodes.select("node", F.col("node").alias("part")).distinct()
     if rounds:
         last = rounds.pop()
@@ -65,6 +64,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             further = last.toDF("into", "end")
             last = joined.join(further, "into", "left").select("node", F.coalesce("end", "into").alias("into"))
         found = found.join(last, "node", "left").select("node", F.coalesce("into", "part").alias("part"))
-    found = cut_lineage(found)
+    found = rewritten(found)
     least = found.groupBy("part").agg(F.min("node").alias("component"))
     return found.join(least, "part").select("node", "component")

@@ -153,6 +153,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.DISK_ONLY)
 
 
+def rewritten(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder as Parquet and return the table read back.
+
+    For loops: a checkpoint hands on what Spark has inferred about its columns,
+    which grows with every round until planning takes all of the driver's memory.
+    A table read back starts afresh, and its size is known.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def has_success_marker(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished (its `_SUCCESS` file exists)."""
     jvm = spark.sparkContext._jvm
