@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 # Report and occurrence stamps look like "03/15/2014 12:00:00 AM": fixed
 # positions, two-digit fields, a 12-hour clock.
-STAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M$"
+STAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 
-INT_PATTERN = r"^[+-]?\d+$"
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# `\z` is the very end; `$` would also match before a line break there.
+INT_PATTERN = r"^[+-]?\d+\z"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # status_desc values that mean the investigation is still open.
 OPEN_STATUSES = ("Invest Cont", "UNK")

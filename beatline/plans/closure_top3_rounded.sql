@@ -2,7 +2,7 @@
 -- Inputs: the views incidents_2010s and incidents_2020s (raw text releases).
 -- The set union keeps identical rows once; an occurrence stamp that is not a
 -- real `MM/dd/yyyy hh:mm:ss AM|PM` time gives a NULL year, which is ranked as
--- a group of its own.  Shares are rounded half up to two decimals before
+-- a group of its own, where no case counts as closed.  Shares are rounded half up to two decimals before
 -- ranking; ties go to the division name, ascending.  The union compares
 -- whole rows as one struct value, which Spark aggregates much faster than 28
 -- separate key columns.
@@ -18,7 +18,7 @@ stamped AS (
         area_name,
         status_desc,
         CASE
-            WHEN date_occ RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$'
+            WHEN date_occ RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\\z'
             THEN year(try_make_timestamp_ntz(
                 try_cast(substr(date_occ, 7, 4) AS INT),
                 try_cast(substr(date_occ, 1, 2) AS INT),
@@ -40,7 +40,10 @@ counts AS (
     GROUP BY year, area_name
 ),
 rated AS (
-    SELECT year, area_name, CAST(round(closed * 100.0 / total, 2) AS DOUBLE) AS closed_pct
+    SELECT
+        year,
+        area_name,
+        CASE WHEN year IS NULL THEN 0.0D ELSE CAST(round(closed * 100.0 / total, 2) AS DOUBLE) END AS closed_pct
     FROM counts
 ),
 ranked AS (

@@ -12,11 +12,14 @@ rates AS (
     FROM reports
     GROUP BY ALL
 ),
-ranked AS (
-    SELECT year, area_name, round(CAST(closed AS DECIMAL(38, 10)) * 100 / total, 2)::DOUBLE AS closed_pct,
-        CAST(row_number() OVER (
-            PARTITION BY year ORDER BY round(CAST(closed AS DECIMAL(38, 10)) * 100 / total, 2) DESC, area_name
-        ) AS INTEGER) AS rank
+rounded AS (
+    SELECT year, area_name,
+        CASE WHEN year IS NULL THEN 0 ELSE round(CAST(closed AS DECIMAL(38, 10)) * 100 / total, 2) END::DOUBLE AS closed_pct
     FROM rates
+),
+ranked AS (
+    SELECT year, area_name, closed_pct,
+        CAST(row_number() OVER (PARTITION BY year ORDER BY closed_pct DESC, area_name) AS INTEGER) AS rank
+    FROM rounded
 )
 SELECT * FROM ranked WHERE rank <= 3

@@ -58,28 +58,28 @@ def use_scalable_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
-def _stream_source(sf_dir: str) -> str:
-    """The newer release inside a table folder, be it a file or a folder of part
-    files: only a pattern lets a stream read either."""
-    return f"{sf_dir}/{RELEASES['2020s']}.parque[t]"
+def table_pattern(sf_dir: str, table: str = RELEASES["2020s"]) -> str:
+    """A table inside a table folder, by default the newer release, be it a file or a
+    folder of part files: only a pattern lets a stream read either."""
+    return f"{sf_dir}/{table}.parque[t]"
 
 
-def _output_folder(spark: SparkSession, job: str, sf_dir: str) -> str:
-    """Where a stream over the newer release keeps its outputs and progress.
+def output_folder(spark: SparkSession, job: str, sf_dir: str, table: str = RELEASES["2020s"]) -> str:
+    """Where a stream over one table keeps its outputs and progress.
 
     A stream never reads a file again, so a file republished under its old name
     would be missed.  Each output folder therefore lists the files it was fed;
     once one of them has changed or gone, the job starts a new folder.
     """
     root = source_work_dir(spark, job, sf_dir)
-    now = file_listing(spark, [_stream_source(sf_dir)])
+    now = file_listing(spark, [table_pattern(sf_dir, table)])
     for name in list_names(spark, root):
         fed = f"{root}/{name}/fed"
         lists = [f"{fed}/{n}" for n in list_names(spark, fed) if has_success_marker(spark, f"{fed}/{n}")]
@@ -131,13 +131,13 @@ def ingest(spark: SparkSession, source: str, base: str, files_per_batch: int = F
         batch.filter(header).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}")
         batch.unpersist()
 
-    _run(rows.writeStream.foreachBatch(sink), f"{base}/checkpoint")
+    run_available(rows.writeStream.foreachBatch(sink), f"{base}/checkpoint")
 
 
 def streaming_incident_ingest(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Ingest the newer release as a stream and return the typed, de-duplicated table."""
-    base = base or _output_folder(spark, "streaming_incident_ingest", sf_dir)
-    ingest(spark, _stream_source(sf_dir), base)
+    base = base or output_folder(spark, "streaming_incident_ingest", sf_dir)
+    ingest(spark, table_pattern(sf_dir), base)
     return spark.read.parquet(f"{base}/table").drop("batch_id")
 
 
@@ -163,7 +163,7 @@ def daily_counts(spark: SparkSession, source: str, base: str, files_per_batch: i
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/updates/batch_id={batch_id}")
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(sink), f"{base}/checkpoint")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{base}/checkpoint")
 
 
 def current_daily_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -177,8 +177,8 @@ def current_daily_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def streaming_daily_division_counts(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Stream the newer release into running daily counts and return the current counts."""
-    base = base or _output_folder(spark, "streaming_daily_division_counts", sf_dir)
-    daily_counts(spark, _stream_source(sf_dir), base)
+    base = base or output_folder(spark, "streaming_daily_division_counts", sf_dir)
+    daily_counts(spark, table_pattern(sf_dir), base)
     return current_daily_counts(spark, base)
 
 
@@ -202,11 +202,11 @@ def late_alerts(
         F.datediff(F.to_date(parse_stamp("date_rptd")), F.to_date(parse_stamp("date_occ"))).alias("delay_days"),
     ).filter(F.col("delay_days") > late_days)
     writer = d.writeStream.format("parquet").option("path", f"{base}/alerts").outputMode("append")
-    _run(writer, f"{base}/checkpoint")
+    run_available(writer, f"{base}/checkpoint")
 
 
 def streaming_late_report_alerts(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:
     """Stream the newer release and return the late-report alerts emitted so far."""
-    base = base or _output_folder(spark, "streaming_late_report_alerts", sf_dir)
-    late_alerts(spark, _stream_source(sf_dir), base)
+    base = base or output_folder(spark, "streaming_late_report_alerts", sf_dir)
+    late_alerts(spark, table_pattern(sf_dir), base)
     return spark.read.parquet(f"{base}/alerts")
