@@ -7,7 +7,8 @@ table:
 
 * dissolving is a group-by: an edge shared by two polygons of one region
   appears once in each direction and cancels, leaving the region's boundary,
-  holes included;
+  holes included; where polygons overlap, edges are also cut at their crossings and
+  pieces inside another polygon go;
 * areas are sums of shoelace terms, perimeters sums of lengths;
 * adjacency is a group-by on undirected edges across regions.
 
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatline.operators.containment import points_in_regions, region_cells
+
 EDGE_FIELDS = ["x1", "y1", "x2", "y2"]
 
 
@@ -93,43 +96,78 @@ def directed_edges(df: DataFrame, keys: list[str], polygons: str = "polygons") -
     ).filter((F.col("x1") != F.col("x2")) | (F.col("y1") != F.col("y2")))
 
 
-def split_at_vertices(edges: DataFrame, vertices: DataFrame, edge_id: list[str], cells_per_degree: int = 64) -> DataFrame:
-    """Split every edge at input vertices lying strictly inside it.
-
-    `vertices` has columns vx, vy.  Candidates meet through an equi-join on
-    grid cells (each edge is listed in the cells of its bounding box), then an
-    exact collinearity test keeps true T-junctions.  Sub-edges keep the
-    edge's direction and every other column of `edges`.
-    """
+def _in_cells(edges: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Each edge once for every grid cell (_cx, _cy) of its bounding box."""
     g = float(cells_per_degree)
 
-    def cell(v: Column | str) -> Column:
-        return F.floor((F.col(v) if isinstance(v, str) else v) * g)
+    def span(a: str, b: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.least(a, b) * g), F.floor(F.greatest(a, b) * g)))
 
-    e = edges.withColumn("_eid", F.struct(*edge_id))
-    edge_cells = e.select(
-        "_eid",
-        *EDGE_FIELDS,
-        F.explode(F.sequence(cell(F.least("x1", "x2")), cell(F.greatest("x1", "x2")))).alias("_cx"),
-    ).withColumn("_cy", F.explode(F.sequence(cell(F.least("y1", "y2")), cell(F.greatest("y1", "y2")))))
-    v = vertices.select("vx", "vy").distinct().withColumns({"_cx": cell(F.col("vx")), "_cy": cell(F.col("vy"))})
+    return edges.withColumn("_cx", span("x1", "x2")).withColumn("_cy", span("y1", "y2"))
+
+
+def vertex_cuts(edges: DataFrame, vertices: DataFrame, edge_id: list[str], cells_per_degree: int = 64) -> DataFrame:
+    """Where input vertices lie strictly inside an edge: _eid, vx, vy.
+
+    `vertices` has columns vx, vy.  Candidates meet through an equi-join on grid cells,
+    then an exact collinearity test keeps true T-junctions.
+    """
+    g = float(cells_per_degree)
+    e = _in_cells(edges.select(F.struct(*edge_id).alias("_eid"), *EDGE_FIELDS), cells_per_degree)
+    v = vertices.select("vx", "vy").distinct().withColumns({"_cx": F.floor(F.col("vx") * g), "_cy": F.floor(F.col("vy") * g)})
     dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
     rx, ry = F.col("vx") - F.col("x1"), F.col("vy") - F.col("y1")
     t = rx * dx + ry * dy
-    hits = (
-        edge_cells.join(v, ["_cx", "_cy"])
-        .filter((dx * ry - dy * rx == 0) & (t > 0) & (t < dx * dx + dy * dy))
-        .select("_eid", "vx", "vy", t.alias("_t"))
-        .distinct()
-        .groupBy("_eid")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_t"), F.col("vx"), F.col("vy")))).alias("_cuts"))
-    )
-    joined = e.join(hits, "_eid", "left")
-    pts = F.concat(
-        F.array(F.struct(F.lit(0.0).alias("_t"), F.col("x1").alias("vx"), F.col("y1").alias("vy"))),
-        F.coalesce(F.col("_cuts"), F.array()),
-        F.array(F.struct(F.lit(0.0).alias("_t"), F.col("x2").alias("vx"), F.col("y2").alias("vy"))),
+    on_edge = (dx * ry - dy * rx == 0) & (t > 0) & (t < dx * dx + dy * dy)
+    return e.join(v, ["_cx", "_cy"]).filter(on_edge).select("_eid", "vx", "vy")
+
+
+def crossing_cuts(edges: DataFrame, keys: list[str], edge_id: list[str], cells_per_degree: int = 64) -> DataFrame:
+    """Where two edges of one region cross inside both: _eid, vx, vy, one row for each of the two.
+
+    Points are snapped to a grid far finer than the input, so that an edge crossed by
+    two edges along one line is cut once.
+    """
+    e = _in_cells(edges.select(F.struct(*keys).alias("_region"), F.struct(*edge_id).alias("_eid"), *EDGE_FIELDS), cells_per_degree)
+    f = e.select("_region", "_cx", "_cy", F.col("_eid").alias("_fid"), *[F.col(c).alias(f"f{c}") for c in EDGE_FIELDS])
+    x1, y1, x2, y2 = (F.col(c) for c in EDGE_FIELDS)
+    u1, v1, u2, v2 = (F.col(f"f{c}") for c in EDGE_FIELDS)
+
+    def side(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
+        return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+
+    from_f = side(u1, v1, u2, v2, x1, y1), side(u1, v1, u2, v2, x2, y2)
+    from_e = side(x1, y1, x2, y2, u1, v1), side(x1, y1, x2, y2, u2, v2)
+    crossed = (F.signum(from_f[0]) * F.signum(from_f[1]) < 0) & (F.signum(from_e[0]) * F.signum(from_e[1]) < 0)
+    met = e.join(f, ["_region", "_cx", "_cy"]).filter((F.col("_eid") < F.col("_fid")) & crossed)
+    along = from_f[0] / (from_f[0] - from_f[1])
+    fine = float(1 << 36)
+    at = met.select(
+        F.explode(F.array("_eid", "_fid")).alias("_eid"),
+        (F.rint((x1 + along * (x2 - x1)) * fine) / fine).alias("vx"),
+        (F.rint((y1 + along * (y2 - y1)) * fine) / fine).alias("vy"),
     )
+    return at.distinct()
+
+
+def split_edges(edges: DataFrame, cuts: DataFrame, edge_id: list[str]) -> DataFrame:
+    """Split edges at the points of `cuts` (_eid, vx, vy).
+
+    Pieces keep the edge's direction and every other column of `edges`, and get their
+    place along it as `piece`.
+    """
+    e = edges.withColumn("_eid", F.struct(*edge_id))
+    grouped = cuts.groupBy("_eid").agg(F.collect_set(F.struct("vx", "vy")).alias("_cuts"))
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+
+    def placed(c: Column) -> Column:
+        along = (c["vx"] - F.col("x1")) * dx + (c["vy"] - F.col("y1")) * dy
+        return F.struct(along.alias("_t"), c["vx"].alias("vx"), c["vy"].alias("vy"))
+
+    ends = [F.array(F.struct(F.lit(0.0).alias("_t"), F.col(x).alias("vx"), F.col(y).alias("vy"))) for x, y in (("x1", "y1"), ("x2", "y2"))]
+    inner = F.when(F.col("_cuts").isNotNull(), F.array_sort(F.transform("_cuts", placed)))
+    points = e.join(grouped, "_eid", "left").withColumn("_pts", F.concat(ends[0], F.coalesce(inner, F.array()), ends[1]))
+    pts = F.col("_pts")
     pieces = F.transform(
         F.sequence(F.lit(0), F.size(pts) - 2),
         lambda i: F.struct(
@@ -141,9 +179,7 @@ def split_at_vertices(edges: DataFrame, vertices: DataFrame, edge_id: list[str],
         ),
     )
     others = [c for c in edges.columns if c not in EDGE_FIELDS]
-    return joined.select(*others, F.explode(pieces).alias("p")).select(
-        *others, F.col("p.piece").alias("piece"), *[F.col(f"p.{c}").alias(c) for c in EDGE_FIELDS]
-    )
+    return points.select(*others, F.inline(pieces))
 
 
 def edge_vertices(edges: DataFrame) -> DataFrame:
@@ -170,17 +206,16 @@ def canonical_edge(df: DataFrame) -> DataFrame:
 
 
 def dissolve(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Union of each key's polygons, as its directed boundary edges.
+    """Edges that have polygons of their region on one side only, the region on the left.
 
-    Shared edges inside a region meet in opposite directions and cancel; what
-    remains keeps the region on its left.  Exact when the polygons do not
-    overlap and meet vertex to vertex (split T-junctions first).
+    Edges shared inside a region meet in opposite directions and go.  For polygons
+    that do not overlap this is the boundary of their union; `union_boundary` also
+    handles those that do.
     """
     c = canonical_edge(edges)
-    net = c.groupBy(*keys, "ax", "ay", "bx", "by").agg(F.sum("dir").alias("net"))
-    kept = net.filter(F.col("net") != 0)
-    pos = F.col("net") > 0
-    return kept.select(
+    sides = c.groupBy(*keys, "ax", "ay", "bx", "by").agg(F.min("dir").alias("least"), F.max("dir").alias("most"))
+    pos = F.col("most") > 0
+    return sides.filter("least = most").select(
         *keys,
         F.when(pos, F.col("ax")).otherwise(F.col("bx")).alias("x1"),
         F.when(pos, F.col("ay")).otherwise(F.col("by")).alias("y1"),
@@ -189,6 +224,27 @@ def dissolve(edges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def union_boundary(edges: DataFrame, keys: list[str], polygon: list[str], cells_per_degree: int = 64) -> DataFrame:
+    """Boundary edges of the union of each region's polygons, overlapping ones included.
+
+    `edges` are split wherever they meet or cross; `polygon` names the columns that
+    tell polygons apart.  Of the edges that `dissolve` leaves, those inside another
+    polygon of the region go.  An edge's middle decides that, and a polygon never
+    covers its own edges.
+    """
+    own = canonical_edge(edges.select(F.struct(*keys).alias("_region"), F.struct(*polygon).alias("_polygon"), *EDGE_FIELDS))
+    outline = dissolve(edges, keys)
+    middles = canonical_edge(outline.withColumn("_of", F.struct(*keys))).select(
+        "_of", "ax", "ay", "bx", "by", ((F.col("x1") + F.col("x2")) / 2).alias("px"), ((F.col("y1") + F.col("y2")) / 2).alias("py")
+    )
+    cells = region_cells(own.select("_region", "_polygon", *EDGE_FIELDS), ["_region", "_polygon"], cells_per_degree)
+    inside = points_in_regions(middles, cells, ["_region", "_polygon"], cells_per_degree=cells_per_degree)
+    ends = ["ax", "ay", "bx", "by"]
+    covered = inside.filter("_of = _region").join(own.select("_region", "_polygon", *ends), ["_region", "_polygon", *ends], "left_anti")
+    kept = canonical_edge(outline.withColumn("_region", F.struct(*keys))).join(covered.select("_region", *ends), ["_region", *ends], "left_anti")
+    return kept.select(*outline.columns)
+
+
 def edge_length() -> Column:
     return F.sqrt(F.pow(F.col("x2") - F.col("x1"), 2) + F.pow(F.col("y2") - F.col("y1"), 2))
 

@@ -9,9 +9,14 @@ streams the report side without shuffling it.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from beatline.functions.rings import link_polygons
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
@@ -20,6 +25,7 @@ from beatline.operators.ranking import top_n_per_group
 from beatline.operators.polygons import (
     boundary_measures,
     canonical_edge,
+    crossing_cuts,
     edge_length,
     shoelace_term,
     directed_edges,
@@ -27,7 +33,9 @@ from beatline.operators.polygons import (
     edge_vertices,
     explode_rings,
     shared_boundaries,
-    split_at_vertices,
+    split_edges,
+    union_boundary,
+    vertex_cuts,
 )
 from beatline.sources.blocks import block_features, city_blocks, distinct_blocks
 from beatline.functions.parsing import is_closed
@@ -39,11 +47,43 @@ from beatline.sources.incidents import located_reports
 CELLS_PER_DEGREE = 64
 
 
+# What tells one edge of a block from another.
+EDGE_ID = ["objectid", "part", "ring", "seq"]
+
+
 def block_edges(blocks: DataFrame, keys: list[str]) -> DataFrame:
     """Directed edges of the given blocks, split at every vertex of those blocks
-    that lies inside an edge, so neighbouring blocks meet vertex to vertex."""
+    that lies inside an edge and where edges of one region cross, so that blocks meet
+    vertex to vertex."""
     edges = directed_edges(blocks, ["objectid", *keys])
-    return split_at_vertices(edges, edge_vertices(edges), ["objectid", "part", "ring", "seq"])
+    cuts = vertex_cuts(edges, edge_vertices(edges), EDGE_ID).unionByName(crossing_cuts(edges, keys, EDGE_ID))
+    return split_edges(edges, cuts, EDGE_ID)
+
+
+def region_boundary(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """Boundary edges of the union of the blocks of each region."""
+    return union_boundary(block_edges(blocks, keys), keys, ["objectid", "part"])
+
+
+def region_polygons(boundary: DataFrame, keys: list[str]) -> DataFrame:
+    """Each region as one GeoJSON MultiPolygon: keys, geometry.
+
+    One task links the boundary edges of a region; those number far fewer than the
+    edges of its blocks.
+    """
+    schema = T.StructType([*[boundary.schema[k] for k in keys], T.StructField("geometry", T.StringType())])
+
+    def link(edges: pd.DataFrame) -> pd.DataFrame:
+        parts = link_polygons([tuple(e) for e in edges[["x1", "y1", "x2", "y2"]].to_numpy().tolist()])
+        geometry = json.dumps({"type": "MultiPolygon", "coordinates": parts})
+        return edges[keys].head(1).assign(geometry=geometry)
+
+    return boundary.groupBy(*keys).applyInPandas(link, schema)
+
+
+def community_polygons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The region of each main-city community as GeoJSON, for maps: comm, geometry."""
+    return region_polygons(community_boundary(block_features(spark, sf_dir)), ["comm"])
 
 
 def community_boundary(blocks: DataFrame, include_null: bool = True) -> DataFrame:
@@ -51,7 +91,7 @@ def community_boundary(blocks: DataFrame, include_null: bool = True) -> DataFram
     la = city_blocks(blocks)
     if not include_null:
         la = la.filter(F.col("comm").isNotNull())
-    return dissolve(block_edges(la, ["comm"]), ["comm"])
+    return region_boundary(la, ["comm"])
 
 
 def community_cells(blocks: DataFrame, include_null: bool = True) -> DataFrame:
@@ -118,7 +158,7 @@ def block_feature_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def community_boundaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each main-city community dissolved into one region, with its measures."""
     blocks = city_blocks(block_features(spark, sf_dir))
-    boundary = dissolve(block_edges(blocks, ["comm"]), ["comm"])
+    boundary = region_boundary(blocks, ["comm"])
     counts = blocks.groupBy("comm").agg(F.countDistinct("objectid").alias("n_blocks"))
     m = boundary_measures(boundary, ["comm"])
     joined = counts.join(m, counts["comm"].eqNullSafe(m["comm"]), "left")
@@ -154,7 +194,7 @@ def city_outline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     blocks = city_blocks(block_features(spark, sf_dir)).withColumn("_all", F.lit(1))
     edges = block_edges(blocks, ["_all"])
-    boundary = dissolve(edges, ["_all"])
+    boundary = union_boundary(edges, ["_all"], ["objectid", "part"])
     rings = explode_rings(blocks, ["objectid"])
     # Parts sharing a vertex are linked to the smallest part at that vertex.
     node = F.struct("objectid", "part").alias("node")

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from beatline.functions.parsing import age_band, parse_int
 from beatline.operators.containment import points_in_regions, region_cells
-from beatline.operators.polygons import dissolve
 from beatline.operators.ranking import top_and_bottom, top_n_per_group
 from beatline.operators.storage import stored_table
 from beatline.plans.divisions import closure_rates
-from beatline.plans.geography import CELLS_PER_DEGREE, block_edges, stored_community_cells, zip_block_pairs
+from beatline.plans.geography import CELLS_PER_DEGREE, region_boundary, stored_community_cells, zip_block_pairs
 from beatline.sources.blocks import block_features, city_blocks
 from beatline.sources.dimensions import descent_labels, label_descent
 from beatline.sources.incidents import (
@@ -147,7 +146,7 @@ def descent_by_income_tier(spark: SparkSession, sf_dir: str, k: int = 3, year: i
     def build() -> DataFrame:
         tiers = income_tiers(spark, sf_dir, k).select("tier", "comm")
         members = city_blocks(block_features(spark, sf_dir)).join(tiers, "comm")
-        boundary = dissolve(block_edges(members, ["tier"]), ["tier"])
+        boundary = region_boundary(members, ["tier"])
         return region_cells(boundary, ["tier"], CELLS_PER_DEGREE)
 
     inputs = [f"{sf_dir}/census_blocks.parquet", f"{sf_dir}/zip_income.parquet"]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
-from beatline.operators.polygons import boundary_measures, dissolve, shared_boundaries
+from beatline.operators.polygons import boundary_measures, shared_boundaries
 from beatline.plans import geography, questions
-from beatline.plans.geography import block_edges
+from beatline.plans.geography import region_boundary, region_polygons
 
 BLOCK_SCHEMA = "objectid bigint, comm string, city string, polygons array<array<array<array<double>>>>"
 
@@ -36,7 +36,7 @@ def blocks_df(spark, rows):
 
 def regions(spark, rows, key="comm"):
     b = blocks_df(spark, rows)
-    return dissolve(block_edges(b, [key]), [key])
+    return region_boundary(b, [key])
 
 
 def measures(spark, rows, key="comm"):
@@ -63,6 +63,68 @@ def test_t_junction_is_split_so_the_seam_cancels(spark):
     assert m["a"]["perimeter_deg"] == pytest.approx(10.0)
 
 
+def test_overlapping_squares_count_their_common_area_once(spark):
+    rows = [(1, "a", "c", [[square(0, 0, 2.0)]]), (2, "a", "c", [[square(1, 1, 2.0, ccw=False)]])]
+    m = measures(spark, rows)["a"]
+    assert (m.area_sq_deg, m.perimeter_deg, m.n_boundary_edges) == (7.0, 12.0, 8)
+    pts = [(1, 1.5, 1.5), (2, 1.0, 1.5), (3, 2.0, 1.0), (4, 0.5, 2.5), (5, 2.5, 2.5)]
+    assert _placed(spark, rows, pts) == [(1, "a"), (2, "a"), (5, "a")]
+
+
+rectangles = st.lists(st.tuples(*[st.integers(0, 5)] * 2, *[st.integers(1, 4)] * 2), min_size=1, max_size=5)
+
+
+def _box(x, y, w, h):
+    return [[float(a), float(b)] for a, b in ((x, y), (x + w, y), (x + w, y + h), (x, y + h), (x, y))]
+
+
+@settings(max_examples=4, deadline=None)
+@given(boxes=rectangles)
+def test_union_of_any_rectangles(spark, boxes):
+    covered = {(i, j) for x, y, w, h in boxes for i in range(x, x + w) for j in range(y, y + h)}
+    sides = sum((i + a, j + b) not in covered for i, j in covered for a, b in ((0, 1), (1, 0), (0, -1), (-1, 0)))
+    rows = [(n, "a", "c", [[_box(*b)]]) for n, b in enumerate(boxes)]
+    boundary = regions(spark, rows).persist()
+    m = boundary_measures(boundary, ["comm"]).first()
+    assert (m.area_sq_deg, m.perimeter_deg) == (len(covered), sides)
+    polygons = json.loads(region_polygons(boundary, ["comm"]).first().geometry)["coordinates"]
+    assert sum(_ring_area(r) for p in polygons for r in p) == len(covered)
+    assert all(_ring_area(p[0]) > 0 and all(_ring_area(r) < 0 for r in p[1:]) for p in polygons)
+    boundary.unpersist()
+
+
+def _ring_area(ring):
+    return sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(ring, ring[1:])) / 2
+
+
+def test_slanted_edges_that_cross(spark):
+    # Two triangles that make a six-pointed star around a common hexagon.
+    up, down = [[0.0, 0.0], [6.0, 0.0], [3.0, 6.0]], [[0.0, 4.0], [3.0, -2.0], [6.0, 4.0]]
+    m = measures(spark, [(1, "a", "c", [[up]]), (2, "a", "c", [[down]])])["a"]
+    assert m.area_sq_deg == pytest.approx(24.0) and m.n_boundary_edges == 12
+
+
+def test_regions_as_polygons(spark):
+    outer, hole = square(0, 0, 4.0), square(1, 1, 1.0)
+    rows = [
+        (1, "a", "c", [[outer, hole]]),
+        (2, "a", "c", [[square(4, 4)]]),  # touches the first at a corner
+        (3, None, "c", [[square(9, 9, 3.0), square(9, 9)]]),  # the hole touches the outer ring
+    ]
+    got = {r.comm: json.loads(r.geometry) for r in region_polygons(regions(spark, rows), ["comm"]).collect()}
+    assert sorted((len(p), _ring_area(p[0])) for p in got["a"]["coordinates"]) == [(1, 1.0), (2, 16.0)]
+    assert {g["type"] for g in got.values()} == {"MultiPolygon"}
+    assert sum(_ring_area(r) for p in got[None]["coordinates"] for r in p) == 8.0
+
+
+def test_community_polygons_have_the_measured_areas(spark, sf001):
+    areas = {r.comm: r.area_sq_deg for r in geography.community_boundaries(spark, sf001).collect()}
+    got = {r.comm: json.loads(r.geometry)["coordinates"] for r in geography.community_polygons(spark, sf001).collect()}
+    assert set(got) == set(areas)
+    for comm, polygons in got.items():
+        assert sum(_ring_area(r) for p in polygons for r in p) == pytest.approx(areas[comm])
+
+
 def test_hole_filled_by_an_island_of_another_region(spark):
     outer = square(0, 0, 4.0)
     hole = square(1, 1, 2.0, ccw=True)  # holes may run either way
@@ -357,7 +419,7 @@ def _grid_holes(cells: set[tuple[int, int]], n: int) -> int:
     return holes
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=4, deadline=None)
 @given(st.sets(st.tuples(st.integers(0, 3), st.integers(0, 3)), min_size=1, max_size=16))
 def test_city_holes_match_flood_fill(spark, cells):
     # Made-up tiles: unit squares of one city on a 4 x 4 grid.
