@@ -20,7 +20,7 @@ from beatline.functions.rings import link_polygons
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
-from beatline.operators.storage import stored_table
+from beatline.operators.storage import cut_lineage, stored_table
 from beatline.operators.ranking import top_n_per_group
 from beatline.operators.polygons import (
     boundary_measures,
@@ -57,7 +57,8 @@ def block_edges(blocks: DataFrame, keys: list[str]) -> DataFrame:
     vertex to vertex."""
     edges = directed_edges(blocks, ["objectid", *keys])
     cuts = vertex_cuts(edges, edge_vertices(edges), EDGE_ID).unionByName(crossing_cuts(edges, keys, EDGE_ID))
-    return split_edges(edges, cuts, EDGE_ID)
+    # Dissolving, measures and the test for overlaps all read the split edges.
+    return cut_lineage(split_edges(edges, cuts, EDGE_ID))
 
 
 def region_boundary(blocks: DataFrame, keys: list[str]) -> DataFrame:
