@@ -18,7 +18,10 @@ import random
 import re
 import string
 import zlib
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,14 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]{16,}"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
+# The same in one pattern for Spark's filter.
+ANY_FIND = "|".join(
+    [
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6}""",
+        "AKIA[A-Z0-9]{16}",
+        "[0-9a-f]{24}",
+    ]
+)
 TAGGED = "tagged"
 KINDS = [*PATTERNS, TAGGED]
 
@@ -74,8 +85,13 @@ BUCKETS = 1 << 14
 SAMPLE_DOCS = 20_000
 SAMPLE_CHAINS = 3_000
 LONGEST_CHAIN = 24
+CHAINS_PER_TEXT = 200
+FINDS_PER_TEXT = 20
 # Features of a token; the last CONTEXT of them are about the words before the run.
 FEATURES, CONTEXT = 12, 4
+# Bounds of memory for one run: tokens scored at once, and tokens whose features are remembered.
+PIECE_TOKENS = 1 << 14
+REMEMBERED = 1 << 12
 
 Span = tuple[int, int, str]
 
@@ -108,35 +124,54 @@ def _shape(token: str) -> str:
     return f"{min(len(token), 40) // 4}{''.join(sorted(set(classes)))}{min(changes, 12) // 3}{digits}"
 
 
-def chain_features(text: str, start: int, end: int, file: str) -> tuple[list[tuple[int, int]], list[list[int]]]:
-    """Token offsets of one run of key characters and the feature buckets of each token."""
-    tokens = [(m.start() + start, m.end() + start) for m in _TOKEN.finditer(text[start:end])]
-    shapes = ["<", *[_shape(text[a:b]) for a, b in tokens], ">"]
-    before = [w.lower() for w in _WORD.findall(text[max(0, start - 40) : start])[-3:]]
-    before = ["-"] * (3 - len(before)) + before
-    after = text[end : end + 1]
-    rows = []
-    for k, (a, b) in enumerate(tokens, 1):
-        token = text[a:b]
-        names = [
-            f"shape {shapes[k]}",
-            f"left {shapes[k - 1]} {shapes[k][:1]}",
-            f"right {shapes[k + 1]} {shapes[k][:1]}",
-            f"hex {not set(token) - set('0123456789abcdefABCDEF')} {min(b - a, 40) // 8}",
-            f"word {token.lower() if b - a < 12 and not _DIGIT.search(token) else ''}",
-            f"at {k == 1} {k == len(tokens)} {min(end - start, 64) // 8}",
-            f"after {after}",
-            f"file {file}",
-            f"before {before[2]}",
-            f"before2 {before[1]} {before[2]}",
-            f"near {before[0]}",
-            f"near {before[1]}",
-        ]
-        rows.append([zlib.crc32(n.encode()) % (BUCKETS - 1) + 1 for n in names])
-    return tokens, rows
-
-
-def chains(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode()) % (BUCKETS - 1) + 1
+
+
+@dataclass
+class Chain:
+    """One run of key characters, which tokens fill without gaps."""
+
+    text: str
+    start: int
+    end: int
+    file: str
+
+    def tokens(self) -> Iterator[tuple[int, int]]:
+        return (m.span() for m in _TOKEN.finditer(self.text, self.start, self.end))
+
+    def features(self) -> Iterator[list[int]]:
+        """The feature buckets of each token, in order; only a few tokens are held at a time."""
+        text, start, end = self.text, self.start, self.end
+        before = [w.lower() for w in _WORD.findall(text[max(0, start - 40) : start])[-3:]]
+        before = ["-"] * (3 - len(before)) + before
+        around = [f"after {text[end : end + 1]}", f"file {self.file}", f"before {before[2]}"]
+        around += [f"before2 {before[1]} {before[2]}", f"near {before[0]}", f"near {before[1]}"]
+        same, size = [_bucket(n) for n in around], min(end - start, 64) // 8
+        known: dict[tuple, list[int]] = {}
+        left, token, shape = "<", None, ""
+        for a, b in chain(self.tokens(), [(end, end)]):
+            right = _shape(text[a:b]) if a < end else ">"
+            if token is not None:
+                key = (left, token, right)
+                if key not in known:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    names = [
+                        f"shape {shape}",
+                        f"left {left} {shape[:1]}",
+                        f"right {right} {shape[:1]}",
+                        f"hex {not set(token) - set('0123456789abcdefABCDEF')} {min(len(token), 40) // 8}",
+                        f"word {token.lower() if len(token) < 12 and not _DIGIT.search(token) else ''}",
+                        f"at {left == '<'} {right == '>'} {size}",
+                    ]
+                    known[key] = [_bucket(n) for n in names] + same
+                yield known[key]
+                left = shape
+            token, shape = text[a:b], right
+
+
+def chains(text: str) -> list[Chain]:
     """Every run of characters that could hold a secret."""
     found = [m.span() for m in _RUN.finditer(text) if _DIGIT.search(m.group())]
     lower = text.lower()
@@ -151,7 +186,7 @@ def chains(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
         runs.append((a, b))
     marks = sum(map(text.count, "={};<>")) * 200 // len(text)
     file = f"{min(marks, 5)} {min(len(runs), 8) // 3}"
-    return [chain_features(text, a, b, file) for a, b in runs]
+    return [Chain(text, a, b, file) for a, b in runs]
 
 
 @dataclass
@@ -164,10 +199,12 @@ class SecretTagger:
     def spans(self, text: str) -> list[Span]:
         """The secrets that Viterbi decoding finds in a text."""
         found = []
-        for tokens, rows in chains(text):
-            labels = self._decode(self.emission[np.array(rows)].sum(axis=1))
+        for run in chains(text):
+            labels = self._decode(self._scores(run))
+            if not any(labels):
+                continue
             at = None
-            for (a, b), label in zip([*tokens, (0, 0)], [*labels, OUTSIDE]):
+            for (a, b), label in zip(chain(run.tokens(), [(0, 0)]), chain(labels, [OUTSIDE])):
                 if label != INSIDE and at is not None:
                     found.append((at, last, TAGGED))
                     at = None
@@ -176,44 +213,74 @@ class SecretTagger:
                 last = b
         return found
 
-    def _decode(self, scores: np.ndarray) -> list[int]:
-        best, back = self.transition[OUTSIDE] + scores[0], []
-        for row in scores[1:]:
-            paths = best[:, None] + self.transition
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        label = int((best + self.transition[:, OUTSIDE]).argmax())
-        labels = [label]
+    def _scores(self, run: Chain) -> Iterator[list[float]]:
+        """Scores of the three labels for each token, computed piece by piece."""
+        rows = run.features()
+        while piece := list(islice(rows, PIECE_TOKENS)):
+            yield from self.emission[np.array(piece)].sum(axis=1).tolist()
+
+    def _decode(self, scores: Iterable[Sequence[float]]) -> bytes:
+        """The best labels.  Of a token seen, only one byte stays: where its three best paths came from."""
+        (oo, ob, _), (bo, bb, bi), (io, ib, ii) = self.transition.tolist()
+        rows = iter(scores)
+        first = next(rows)
+        outside, begin, inside = (float(m + s) for m, s in zip(self.transition[OUTSIDE], first))
+        back = bytearray()
+        for to_outside, to_begin, to_inside in rows:
+            o, from_o = max((outside + oo, 0), (begin + bo, -1), (inside + io, -2))
+            b, from_b = max((outside + ob, 0), (begin + bb, -1), (inside + ib, -2))
+            i, from_i = max((begin + bi, -1), (inside + ii, -2))
+            outside, begin, inside = o + to_outside, b + to_begin, i + to_inside
+            back.append(-from_o - 4 * from_b - 16 * from_i)
+        label = -max((outside + oo, 0), (begin + bo, -1), (inside + io, -2))[1]
+        labels = bytearray([label])
         for step in reversed(back):
-            labels.append(label := int(step[label]))
-        return labels[::-1]
+            label = step >> 2 * label & 3
+            labels.append(label)
+        labels.reverse()
+        return bytes(labels)
 
 
-Chain = tuple[list[list[int]], list[int]]
+# What the random field learns from: the features of each token, and its labels.
+Example = tuple[list[list[int]], list[int]]
 
 
-def labelled_chains(text: str, secrets: list[tuple[int, int]]) -> list[Chain]:
-    """Chains of a text with the labels that known secrets give their tokens."""
-    out = []
-    for tokens, rows in chains(text):
+def labelled_chains(text: str, secrets: list[tuple[int, int]]) -> list[Example]:
+    """Chains of a text, unless very long, with the labels that known secrets give their tokens."""
+    out, runs = [], chains(text)
+    secrets = sorted(secrets)
+    starts = [a for a, _ in secrets]
+    for run in runs[:: len(runs) // CHAINS_PER_TEXT + 1]:
+        tokens = list(islice(run.tokens(), LONGEST_CHAIN + 1))
+        if len(tokens) > LONGEST_CHAIN:
+            continue
         labels = []
+        # Patterns overlap at most once per kind, so few finds before a token can reach it.
         for a, b in tokens:
-            secret = next((s for s in secrets if s[0] < b and a < s[1]), None)
+            near = secrets[max(0, bisect_left(starts, b) - len(PATTERNS)) : bisect_left(starts, b)]
+            secret = next((s for s in near if a < s[1]), None)
             if secret is None:
                 labels.append(OUTSIDE)
             else:
                 going_on = labels and labels[-1] != OUTSIDE and a > secret[0]
                 labels.append(INSIDE if going_on else BEGIN)
-        out.append((rows, labels))
+        out.append((list(run.features()), labels))
     return out
 
 
-def examples(text: str) -> list[Chain]:
-    """What one text teaches: its own chains, and rewritten ones for each find."""
+def examples(text: str) -> list[Example]:
+    """What one text teaches: its own chains, and rewritten ones for some of its finds.
+
+    A text without finds gets its rewritten ones at a word's beginning, so there
+    is always something to learn from.
+    """
     finds = pattern_spans(text)
     out = labelled_chains(text, [(secret, end) for _, end, _, secret in finds])
-    for start, end, _, secret in finds:
-        draw = random.Random(zlib.crc32(text[secret:end].encode()))
+    if not finds:
+        at = text.find(" ", zlib.crc32(text.encode()) % (len(text) or 1)) + 1
+        finds = [(at, at, TAGGED, at)]
+    for start, end, _, secret in finds[:: len(finds) // FINDS_PER_TEXT + 1]:
+        draw = random.Random(zlib.crc32(text[secret : end + 20].encode()))
         before, after = text[max(0, start - 60) : start], text[end : end + 20]
         for lead in draw.sample(LEADS, 2):
             alphabet = draw.choice(ALPHABETS)
@@ -236,10 +303,10 @@ def examples(text: str) -> list[Chain]:
         for plain in draw.sample(HARMLESS, 2):
             plain = re.sub("0", lambda _: draw.choice(string.digits), plain)
             out += labelled_chains(before + plain + after, [])
-    return [c for c in out if len(c[1]) <= LONGEST_CHAIN]
+    return out
 
 
-def fit_tagger(learned: list[Chain], steps: int = 60, decay: float = 2e-3) -> SecretTagger:
+def fit_tagger(learned: list[Example], steps: int = 60, decay: float = 2e-3) -> SecretTagger:
     """Maximise the conditional likelihood of the labels, all chains at once.
 
     Each chain is seen twice, the second time without the words before it, so
@@ -314,10 +381,11 @@ def _marginals(scores: np.ndarray, transition: np.ndarray, real: np.ndarray) ->
 
 
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SecretTagger:
-    """Fit the random field on the pattern finds of at most SAMPLE_DOCS documents.
+    """Fit the random field on about SAMPLE_DOCS documents with pattern finds, however
+    rare these are, and as many of all documents.
 
-    At most SAMPLE_CHAINS chains reach the driver.  Without a single find among
-    them the tagger adds nothing to the patterns.
+    At most SAMPLE_CHAINS chains reach the driver.  Without any text the tagger
+    adds nothing to the patterns.
     """
     kind = T.ArrayType(T.ArrayType(T.IntegerType()))
 
@@ -326,7 +394,9 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         rows = [[labels + [i for r in rows for i in r] for rows, labels in examples(t or "")] for t in texts]
         return [pa.array(rows, type=pa.list_(pa.list_(pa.int32())))]
 
-    sample = bounded_sample(docs.select(id_col, text_col), id_col, SAMPLE_DOCS)
+    texts = docs.select(id_col, text_col).filter(F.length(text_col) > 0)
+    telling = texts.filter(F.col(text_col).rlike(ANY_FIND))
+    sample = bounded_sample(telling, id_col, SAMPLE_DOCS).unionAll(bounded_sample(texts, id_col, SAMPLE_DOCS))
     flat = map_texts(sample, [id_col], text_col, [T.StructField("chains", kind)], work)
     chosen = flat.select(id_col, F.explode("chains").alias("chain")).orderBy(F.xxhash64(id_col, "chain")).limit(SAMPLE_CHAINS)
     learned = []
@@ -341,8 +411,11 @@ def text_spans(text: str | None, tagger: SecretTagger) -> list[Span]:
     """All secrets of a text by start, then kind: pattern finds, and tagged ones apart from them."""
     if not text:
         return []
-    known = [(a, b, kind) for a, b, kind, _ in pattern_spans(text)]
-    more = [s for s in tagger.spans(text) if not any(a < s[1] and s[0] < b for a, b, _ in known)]
+    known = sorted((a, b, kind) for a, b, kind, _ in pattern_spans(text))
+    starts = [a for a, _, _ in known]
+    # How far the finds up to each one reach.
+    reach = [0, *accumulate((b for _, b, _ in known), max)]
+    more = [s for s in tagger.spans(text) if reach[bisect_left(starts, s[1])] <= s[0]]
     return sorted(known + more, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
@@ -353,7 +426,9 @@ def find_secrets(
 
     Output: id, `spans` (array of kind, start, end in characters, end
     exclusive; empty for a null or empty text).  Without a `tagger` one is
-    trained on the documents themselves.
+    trained on the documents themselves.  Repeated rows are scanned each; an
+    empty table gives no rows.  Time grows in proportion to the text, and a long
+    run of key characters is decoded piece by piece.
     """
     tagger = tagger or train_tagger(docs, id_col, text_col)
 

@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
 # Segments per level, coarse to fine.
 LEVELS = (4, 16)
 QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 8192
+CANDIDATE_BLOCK = 2048
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -90,6 +90,11 @@ def _blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
     return packed, n
 
 
+def _numbers(blocks: int) -> Column:
+    """One row for each block of the other table."""
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+
+
 def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
     ids = np.array([r["vec_id"] for r in rows], dtype=np.int64)
     return ids, [np.floor(np.asarray(r["embedding"], dtype=np.float64) * SCALE) for r in rows]
@@ -109,8 +114,12 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     query_id, rank (from 1), vec_id, score; ties go to the smaller vec_id.
     Vectors that are null or hold a null, NaN or infinity take no part; of two
     lengths, the shorter one is filled up with zeros.  A repeated vec_id counts
-    once per query.  Every block of queries meets every block of vectors in a
-    task of bounded size, which returns at most k rows per query.
+    once per query.  Scores beyond 64 bits, which take components above some
+    hundred million, count as the largest 64-bit number.  Empty tables give no
+    rows; further columns are ignored.
+
+    Every pair of a query block and a vector block is a join key of its own, so
+    the work spreads over all tasks.  A task returns at most k rows per query.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -118,10 +127,13 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
         bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
         return df.select("vec_id", "embedding").filter(x.isNotNull() & ~F.coalesce(bad, F.lit(True)))
 
-    asked, n = _blocks(usable(queries), QUERY_BLOCK, "query_block")
-    held, _ = _blocks(usable(vectors), CANDIDATE_BLOCK, "vector_block")
-    pairs = held.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<bigint>"))).join(
-        asked, "query_block"
+    asked, asked_blocks = _blocks(usable(queries), QUERY_BLOCK, "query_block")
+    held, held_blocks = _blocks(usable(vectors), CANDIDATE_BLOCK, "vector_block")
+    # A fixed number of partitions: the blocks are small, but the work on a pair of them is not.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = held.withColumn("query_block", _numbers(asked_blocks)).repartition(parts, "query_block", "vector_block")
+    pairs = copies.sortWithinPartitions("query_block").join(
+        asked.withColumn("vector_block", _numbers(held_blocks)), ["query_block", "vector_block"]
     )
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
