@@ -80,9 +80,11 @@ _TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 _WORD = re.compile(r"\w+|[^\w\s]")
 
 OUTSIDE, BEGIN, INSIDE = range(3)
+# Characters of a tagged secret, at least.
+SHORTEST = 4
 BUCKETS = 1 << 14
 # Bounds of what the random field learns from.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 1_500
 SAMPLE_CHAINS = 3_000
 LONGEST_CHAIN = 24
 CHAINS_PER_TEXT = 200
@@ -206,7 +208,8 @@ class SecretTagger:
             at = None
             for (a, b), label in zip(chain(run.tokens(), [(0, 0)]), chain(labels, [OUTSIDE])):
                 if label != INSIDE and at is not None:
-                    found.append((at, last, TAGGED))
+                    if last - at >= SHORTEST:
+                        found.append((at, last, TAGGED))
                     at = None
                 if label == BEGIN:
                     at = a

@@ -101,23 +101,58 @@ def test_wrapped_notices(licence_model, name):
      */"""
     found = [(line, family) for line, family, *_ in licence_model.find(notice)]
     assert found == [(3, "LGPL" if "Lesser" in name else "GPL")]
-    assert licence_model.find(notice.replace("* it under", "*\n     * it under")) == []
+    # No part between blank lines holds enough of a notice by itself.
+    parted = notice.replace("terms of", "terms\n     *\n     * of").replace("Public", "\n     *\n     * Public")
+    assert licence_model.find(parted) == []
 
 
 def test_two_licences_in_one_line(licence_model):
     both = "Licensed under the MIT License and the Apache License, Version 2.0."
     assert [family for _, family, *_ in licence_model.find(both)] == ["Apache", "MIT"]
-    both = " ".join(licenses.TEMPLATES["GPL"][:1] + licenses.TEMPLATES["CC-BY-SA"][1:])
+    both = (
+        "This work is licensed under the GNU General Public License, version 3. This work is licensed under "
+        "a Creative Commons Attribution-ShareAlike 4.0 International License."
+    )
     assert [family for _, family, *_ in licence_model.find(both)] == ["CC-BY-SA", "GPL"]
 
 
-def test_pruned_paragraphs_have_no_licence(licence_model):
-    """The bound that skips paragraphs never hides one that leads `unknown`."""
-    text = "\n".join([t for ts in licenses.TEMPLATES.values() for t in ts] + licenses.NEAR_MISSES)
-    words, starts = licenses._paragraphs(text)
-    every = licenses._summed(licence_model.weights, words, starts) + licence_model.bias
+def test_pruned_passages_have_no_licence(licence_model):
+    """The bound that skips passages never hides one that leads `unknown`."""
+    text = "\n\n".join([t for ts in licenses.TEMPLATES.values() for t in ts] + licenses.NEAR_MISSES)
+    words, lines = licenses._words(text)
+    starts, ends = licenses.passages(lines)
+    every = np.array([licence_model.scores(words[a:b]) for a, b in zip(starts, ends)])
     leading = np.flatnonzero(every[:, 1:].max(axis=1) - every[:, 0] > licence_model.lead)
-    assert set(leading) <= set(licence_model.leads(words, starts)[1])
+    assert len(leading) and set(leading) <= set(licence_model.leads(words, starts, ends)[1])
+
+
+@pytest.mark.parametrize("sizes", [[1], [48], [49], [100, 3, 1000]])
+def test_every_half_passage_lies_whole_in_one(sizes):
+    lines = np.repeat(np.arange(len(sizes)) * 2, sizes)
+    starts, ends = licenses.passages(lines)
+    assert (ends - starts <= licenses.PASSAGE).all() and all(lines[a] == lines[b - 1] for a, b in zip(starts, ends))
+    for a in range(len(lines)):
+        b = min(a + licenses.PASSAGE // 2, int(np.searchsorted(lines, lines[a], side="right")))
+        assert ((starts <= a) & (ends >= b)).any()
+
+
+@pytest.mark.parametrize(
+    "notice, family",
+    [
+        ("under the terms of the GNU Affero General Public License, version 3", "AGPL"),
+        ("made available under the terms of the Eclipse Public License 2.0", "EPL"),
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND"),
+        ("SPDX-License-Identifier: MIT", "MIT"),
+        ("BSD 2-Clause License", "BSD"),
+        ("Distributed under the GPL v2 or later", "GPL"),
+        ("Licensed under the Zorblax Public License, Version 2.0", None),
+        ("This work is licensed under the Open Harbour License", None),
+    ],
+)
+def test_families_are_not_mistaken(licence_model, notice, family):
+    """The last two licences are made up for the test."""
+    for text in [notice, f"the river walks under the moon\n{notice}\nwith a green stone"]:
+        assert {f for _, f, *_ in licence_model.find(text)} == ({family} if family else set())
 
 
 def test_document_licences(spark, sf01):
