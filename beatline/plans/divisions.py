@@ -85,6 +85,32 @@ def descent_label_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def closure_gap_by_descent(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Closed cases per victim descent label against what offence and division lead one to expect.
+
+    A report is expected to be closed as often as all those of its offence and
+    division.  A closure_ratio below 1 means that fewer were closed.  Codes without
+    a label form one NULL group.  Shares are taken from counts per offence, division
+    and code, never from single reports.
+    """
+    counts = (
+        clean_reports(spark, sf_dir)
+        .filter(F.col("vict_descent").isNotNull())
+        .groupBy("crm_cd", "area", "vict_descent")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_closed("status_desc")).alias("n_closed"))
+    )
+    alike = Window.partitionBy("crm_cd", "area")
+    expected = F.col("n") * F.sum("n_closed").over(alike) / F.sum("n").over(alike)
+    per_code = counts.withColumn("expected", expected).groupBy("vict_descent").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_closed", "expected")]
+    )
+    labelled = label_descent(per_code, descent_labels(spark, sf_dir)).groupBy("vict_descent_full").agg(
+        F.sum("n").alias("n"), F.sum("n_closed").alias("n_closed"), F.sum("expected").alias("expected_closed")
+    )
+    ratio = F.when(F.col("expected_closed") != 0, F.col("n_closed") / F.col("expected_closed"))
+    return labelled.withColumn("closure_ratio", ratio)
+
+
 def top_offences_per_division(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The n most frequent offence codes of each division with their share."""
     counts = clean_reports(spark, sf_dir).groupBy("area_name", "crm_cd").agg(F.count(F.lit(1)).alias("n"))

@@ -10,9 +10,10 @@ streams the report side without shuffling it.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +21,7 @@ from beatline.functions.rings import link_polygons
 from beatline.functions.geo import EARTH_RADIUS_M, edge_sphere_area_term
 from beatline.operators.containment import points_in_regions, points_inside_any, region_cells
 from beatline.operators.graph import connected_components
-from beatline.operators.storage import cut_lineage, stored_table
+from beatline.operators.storage import cut_lineage, fingerprint_work_dir, has_success_marker, list_names, stored_table
 from beatline.operators.ranking import top_n_per_group
 from beatline.operators.polygons import (
     boundary_measures,
@@ -87,6 +88,40 @@ def community_polygons(spark: SparkSession, sf_dir: str) -> DataFrame:
     return region_polygons(community_boundary(block_features(spark, sf_dir)), ["comm"])
 
 
+def write_feature_collection(layer: DataFrame, path: str) -> None:
+    """Write regions (comm, geometry and further properties) as one GeoJSON FeatureCollection.
+
+    `path` becomes a folder with one text file, since a collection is a single JSON
+    value; one task passes the features on row by row.  An empty layer gives an empty file.
+    """
+    order = Window.orderBy("comm")
+    properties = F.to_json(F.struct(*[c for c in layer.columns if c != "geometry"]), {"ignoreNullFields": "false"})
+    start = F.when(F.row_number().over(order) == 1, '{"type": "FeatureCollection", "features": [').otherwise(",")
+    end = F.when(F.lead(F.lit(1)).over(order).isNull(), "]}").otherwise("")
+    feature = F.concat(F.lit('{"type": "Feature", "properties": '), properties, F.lit(', "geometry": '), "geometry", F.lit("}"))
+    layer.select(F.concat(start, feature, end).alias("value")).write.mode("errorifexists").text(path)
+
+
+def community_map_layer(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the main city's communities as a GeoJSON map layer and list its features.
+
+    Output per community: comm, geometry (GeoJSON MultiPolygon), n_polygons, n_holes.
+    The FeatureCollection is written to a new folder under `out_dir`, by default in
+    the shared folder, unless a finished one for these blocks is there already.
+    """
+    source = f"{sf_dir}/census_blocks.parquet"
+    regions = stored_table(spark, "community_polygons", [source], lambda: community_polygons(spark, sf_dir))
+    parts = F.from_json(F.get_json_object("geometry", "$.coordinates"), "array<array<array<array<double>>>>")
+    holes = F.aggregate(parts, F.lit(0), lambda n, rings: n + F.size(rings) - 1)
+    layer = regions.select(
+        "comm", "geometry", F.size(parts).cast("bigint").alias("n_polygons"), holes.cast("bigint").alias("n_holes")
+    )
+    base = fingerprint_work_dir(spark, "community_map_layer", [source]) if out_dir is None else out_dir
+    if not any(has_success_marker(spark, f"{base}/{name}") for name in list_names(spark, base)):
+        write_feature_collection(layer, f"{base}/layer-{uuid.uuid4().hex}")
+    return layer
+
+
 def community_boundary(blocks: DataFrame, include_null: bool = True) -> DataFrame:
     """Dissolved boundary edges of each main-city community (keyed by comm)."""
     la = city_blocks(blocks)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatline.functions.parsing import parse_stamp
+from beatline.functions.parsing import is_closed, parse_stamp
 from beatline.operators.storage import cut_lineage
 from beatline.sources.incidents import all_report_rows, clean_reports
 
@@ -122,3 +122,59 @@ def division_report_forecast(spark: SparkSession, sf_dir: str, year: int = 2024,
     found = _against_actual(counts, forecast_year(counts, year, min((1, 2, 3), key=missed)), year)
     month = F.make_date(F.lit(year), F.col("month"), F.lit(1)).alias("month")
     return found.filter(F.col("month") <= last_month).select("area", month, F.col("n").alias("n_actual"), "n_forecast")
+
+
+def open_case_backlog(spark: SparkSession, sf_dir: str, first: date = date(2020, 1, 1), months: int = 58) -> DataFrame:
+    """Cases open at the end of each month per division code, and those filed over a year before.
+
+    Updates close and reopen a report; until the first one it is closed if any of its
+    rows is.  A report counts in every division that its rows name, and months without
+    open cases are listed with 0.  Each report becomes a few spans of months in which
+    it is open, and a span adds to a running total where it starts and takes off where
+    it ends, so no report is repeated for every month.
+    """
+
+    def number(day: Column) -> Column:
+        return F.year(day) * 12 + F.month(day) - (first.year * 12 + first.month)
+
+    filed = F.to_date(parse_stamp("date_rptd")).alias("filed")
+    rows = clean_reports(spark, sf_dir).select("dr_no", "area", filed, is_closed("status_desc").alias("closed"))
+    rows = rows.filter("filed is not null")
+    reports = rows.groupBy("dr_no").agg(
+        F.min("filed").alias("filed"), F.max("closed").alias("closed"), F.collect_set("area").alias("areas")
+    )
+    updates = spark.read.parquet(f"{sf_dir}/status_updates.parquet").filter("status_desc is not null")
+    # What came before the first month counts as its first update; the last one of a month decides.
+    month = F.greatest(number(F.col("arrived_at")), F.lit(0)).alias("month")
+    latest = F.max(F.struct("arrived_at", "update_id", is_closed("status_desc").alias("closed")))
+    monthly = updates.groupBy("dr_no", month).agg(latest["closed"].alias("closed")).filter(F.col("month") < months)
+    moves = monthly.groupBy("dr_no").agg(F.array_sort(F.collect_list(F.struct("month", "closed"))).alias("moves"))
+
+    as_filed = F.array(F.struct(F.lit(-1).alias("month"), F.col("closed")))
+    states = F.when(F.col("moves").isNull(), as_filed).otherwise(F.concat(as_filed, "moves"))
+    known = reports.join(moves, "dr_no", "left").select("areas", "filed", states.alias("states"))
+    spans = F.transform(
+        "states",
+        lambda s, i: F.struct(
+            F.greatest(s["month"], number(F.col("filed")), F.lit(0)).alias("start"),
+            F.coalesce(F.get("states", i + 1)["month"], F.lit(months)).alias("end"),
+            s["closed"].alias("closed"),
+        ),
+    )
+    is_open = F.filter(spans, lambda s: ~s["closed"] & (s["start"] < s["end"]))
+    spans = known.select("areas", "filed", F.inline(is_open)).withColumn("area", F.explode("areas"))
+    aged = F.greatest("start", number(F.date_add("filed", 366)))
+
+    def step(at: Column, n_open: int, n_open_year: int) -> Column:
+        return F.struct(at.alias("month"), F.lit(n_open).alias("n_open"), F.lit(n_open_year).alias("n_open_year"))
+
+    steps = F.array(step(F.col("start"), 1, 0), step(F.least(aged, "end"), 0, 1), step(F.col("end"), -1, -1))
+    counts = ["n_open", "n_open_year"]
+    change = spans.select("area", F.inline(steps)).groupBy("area", "month").agg(*[F.sum(c).alias(c) for c in counts])
+    calendar = rows.select("area").distinct().withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    so_far = Window.partitionBy("area").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(change, ["area", "month"], "left").select(
+        "area",
+        F.add_months(F.lit(first), F.col("month")).alias("month"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )

@@ -6,6 +6,7 @@ lattice so every on-edge decision is exact.
 
 from __future__ import annotations
 
+import glob
 import json
 import math
 import os
@@ -125,6 +126,22 @@ def test_community_polygons_have_the_measured_areas(spark, sf001):
         assert sum(_ring_area(r) for p in polygons for r in p) == pytest.approx(areas[comm])
 
 
+def test_map_layer_is_one_valid_collection(spark, sf001, scratch_dir):
+    layer = {r.comm: r for r in geography.community_map_layer(spark, sf001, scratch_dir).collect()}
+    geography.community_map_layer(spark, sf001, scratch_dir)
+    (path,) = glob.glob(f"{scratch_dir}/layer-*/part-*")
+    with open(path) as file:
+        collection = json.load(file)
+    features = {f["properties"]["comm"]: f["geometry"] for f in collection["features"]}
+    assert collection["type"] == "FeatureCollection" and len(collection["features"]) == len(layer) == len(features)
+    for comm, geometry in features.items():
+        polygons = geometry["coordinates"]
+        assert geometry == json.loads(layer[comm].geometry)
+        assert (layer[comm].n_polygons, layer[comm].n_holes) == (len(polygons), sum(len(p) - 1 for p in polygons))
+        for ring in (r for p in polygons for r in p):
+            assert ring[0] == ring[-1] and len({tuple(point) for point in ring}) == len(ring) - 1
+
+
 def test_hole_filled_by_an_island_of_another_region(spark):
     outer = square(0, 0, 4.0)
     hole = square(1, 1, 2.0, ccw=True)  # holes may run either way

@@ -1,4 +1,4 @@
-"""Near repeats, hotspots, periodic reports, forecasts and closures, on made-up reports."""
+"""Patterns, periodic reports, forecasts, closures and station sites, on made-up reports."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatline.functions.parsing import parse_currency, parse_int, parse_number, parse_stamp
-from beatline.plans import patterns, questions, reports
+from beatline.plans import enrichment, patterns, questions, reports, stations
 from beatline.sources.incidents import INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from beatline.streaming.clearance import UPDATE_SCHEMA, current_closures, first_closures
 
@@ -41,6 +41,12 @@ def test_a_trailing_line_break_makes_text_unreadable(spark):
     assert tuple(row.select(parse_int("n"), parse_number("n"), parse_currency("money"), parse_stamp("at")).first()) == (None,) * 4
 
 
+def kilometres(x1, y1, x2, y2):
+    p, q = math.radians(y1), math.radians(y2)
+    h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(x2 - x1) / 2) ** 2
+    return 2 * 6371.008 * math.asin(math.sqrt(h))
+
+
 def near_repeats(rows, days, metres):
     """Offence -> followed reports, from every pair of rows."""
     found = {}
@@ -48,9 +54,7 @@ def near_repeats(rows, days, metres):
         found.setdefault(a[1], set())
         for b in rows:
             if a[1] == b[1] and a[0] != b[0] and 1 <= (b[2] - a[2]).days <= days:
-                p, q = math.radians(a[4]), math.radians(b[4])
-                h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2
-                if 2 * 6_371_008 * math.asin(math.sqrt(h)) <= metres:
+                if kilometres(*a[3:], *b[3:]) <= metres / 1000:
                     found[a[1]].add(a[0])
     return found
 
@@ -148,3 +152,119 @@ def test_first_closure_whatever_the_order_of_arrival(spark, scratch_dir):
             spark.createDataFrame(part, UPDATE_SCHEMA).repartition(3).write.mode("append").parquet(source)
             first_closures(spark, source, base, files_per_batch=2)
         assert {r.dr_no: tuple(r["first"]) for r in current_closures(spark, base).collect()} == want
+
+
+def series_by_pairs(rows):
+    """(offence, smallest number, size) of every series, by comparing every pair of rows."""
+    joined = {(r[1], r[0]): {(r[1], r[0])} for r in rows}
+    for a in rows:
+        for b in rows:
+            alike = 2 * len(a[5] & b[5]) >= len(a[5] | b[5]) and abs((a[2] - b[2]).days) <= 30
+            if a[1] == b[1] and a[0] != b[0] and alike and kilometres(*a[3:5], *b[3:5]) <= 1:
+                both = joined[a[1], a[0]] | joined[b[1], b[0]]
+                joined.update(dict.fromkeys(both, both))
+    return {(*min(s), len(s)) for s in joined.values() if len(s) > 1}
+
+
+@pytest.mark.parametrize("lat, crowded", [(34.0, 0.5), (-71.5, 0.0), (0.001, 0.1)])
+def test_crime_series_equal_a_double_loop(spark, scratch_dir, lat, crowded):
+    draw = random.Random(11)
+    rows = []
+    for _ in range(260):
+        spread = 0.0 if draw.random() < crowded else 0.12
+        x, y = -118 + draw.uniform(0, spread) / math.cos(math.radians(lat)), lat + draw.uniform(0, spread)
+        codes = frozenset(draw.sample(["0100", "0344", "0400", "1300", "1822", "2000"], draw.randint(1, 4)))
+        rows.append((str(draw.randrange(200)), draw.choice("AAB"), date(2015, 1, 1) + timedelta(draw.randrange(400)), x, y, codes))
+    made = [
+        dict(dr_no=r[0], crm_cd=r[1], date_occ=stamp(r[2]), lon=repr(r[3]), lat=repr(r[4]), mocodes=" ".join([*r[5], min(r[5])]))
+        for r in rows
+    ]
+    # Without codes, a date or a point a report is in no series.
+    made += [{**made[0], "dr_no": "900", field: None} for field in ("mocodes", "date_occ", "lat")]
+    got = patterns.crime_series(spark, tables(spark, scratch_dir, made, made[:50])).collect()
+    want = series_by_pairs(rows)
+    assert len(want) > 3
+    assert {(r.crm_cd, r.series_id, r.n_reports) for r in got} == want and len(got) == len(want)
+
+
+def test_no_crime_series_without_reports(spark, scratch_dir):
+    assert patterns.crime_series(spark, tables(spark, scratch_dir, [])).collect() == []
+
+
+def write_stations(spark, folder, places):
+    rows = [(i, "A", "", "", repr(float(x)), repr(float(y))) for i, (x, y) in enumerate(places)]
+    schema = "fid long, division string, location string, prec string, x string, y string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/police_stations.parquet")
+
+
+def test_station_sites_equal_a_full_search(spark, scratch_dir):
+    draw = random.Random(4)
+    points = [(-118 + draw.gauss(0, 0.15), 34 + draw.gauss(0, 0.1)) for _ in range(150)]
+    # Two far-off reports, one of them across the 180th meridian from its nearest site.
+    points += [(-117.2, 33.0), (179.99, 34.0), (-179.99, 34.0), (-179.99, 34.0)]
+    placed = [(-118.3, 34.1), (-117.9, 33.9)]
+    made = [dict(dr_no=str(i), crm_cd="A", lon=repr(x), lat=repr(y)) for i, (x, y) in enumerate(points)]
+    folder = tables(spark, scratch_dir, made, [made[0], {"dr_no": "x", "lon": "0", "lat": "0"}])
+    write_stations(spark, folder, placed)
+    got = stations.new_station_sites(spark, folder).collect()
+
+    ways = [min(kilometres(*p, *s) for s in placed) for p in points]
+    cells = sorted({(math.floor(x * 64), math.floor(y * 64)) for x, y in points})
+    for row in got:
+        after = {c: [min(w, kilometres(*p, (c[0] + 0.5) / 64, (c[1] + 0.5) / 64)) for w, p in zip(ways, points)] for c in cells}
+        best = max(cells, key=lambda c: (sum(ways) - sum(after[c]), -c[0], -c[1]))
+        assert (row.cell_x, row.cell_y) == best
+        assert row.saved_km == pytest.approx(sum(ways) - sum(after[best]), abs=1e-6)
+        ways = after[best]
+        assert row.mean_km == pytest.approx(sum(ways) / len(points), abs=1e-6)
+    assert [row.pick for row in got] == [1, 2, 3, 4, 5]
+
+
+def test_equal_sites_go_by_cell_and_useless_ones_are_left_out(spark, scratch_dir):
+    middles = [(10.5 / 64, 0.5 / 64), (-9.5 / 64, 0.5 / 64)]
+    made = [dict(dr_no=str(i), lon=repr(x), lat=repr(y)) for i, (x, y) in enumerate(middles)]
+    folder = tables(spark, scratch_dir, made)
+    write_stations(spark, folder, [(0.5 / 64, 0.5 / 64)])
+    got = stations.new_station_sites(spark, folder).collect()
+    assert [(r.pick, r.cell_x, r.cell_y) for r in got] == [(1, -10, 0), (2, 10, 0)]
+    assert got[1].mean_km == pytest.approx(0, abs=1e-6)
+
+
+def test_points_come_from_most_reports_at_the_address(spark, scratch_dir):
+    def row(number, location, street, lon, lat):
+        return dict(dr_no=number, location=location, cross_street=street, lon=lon, lat=lat)
+
+    rows = [
+        row("1", " 100  main ST", None, "0", "0"),
+        row("2", "100 MAIN ST", None, "-118.5", "34"),
+        row("2", "100 MAIN ST ", None, "-118.50", "34"),
+        row("3", "100 Main St", None, "-118.25", "34"),
+        row("4", "100 MAIN ST", "OAK", "-118", "34"),
+        row("5", "100 MAIN ST", None, None, "34"),
+        row("5", "ELSEWHERE", None, "-118", "34"),
+        row("6", "NOWHERE", "", "", "34"),
+    ]
+    got = enrichment.missing_point_repair(spark, tables(spark, scratch_dir, rows, rows[:3])).collect()
+    assert sorted(tuple(r) for r in got) == [("1", "100 MAIN ST", None, -118.5, 34.0, 1), ("6", "NOWHERE", "", None, None, 0)]
+
+
+def test_updates_close_and_reopen_cases(spark, scratch_dir):
+    def row(number, filed, status="Invest Cont", area="01"):
+        return dict(dr_no=number, area=area, date_rptd=stamp(filed), status_desc=status)
+
+    older = [row("1", date(2019, 3, 1)), row("1", date(2019, 4, 1), area="02"), row("2", date(2019, 12, 31), "Adult Arrest")]
+    newer = [row("3", date(2020, 2, 29)), {**row("4", date(2020, 1, 1)), "date_rptd": "soon"}]
+    updates = [
+        (1, "1", "A", "AA", "Adult Arrest", datetime(2020, 3, 31, 23, 59, 59)),
+        (2, "1", "A", "IC", "Invest Cont", datetime(2020, 5, 1)),
+        (3, "2", "A", "IC", "Invest Cont", datetime(2019, 12, 31, 12)),
+        (4, "2", "A", "??", None, datetime(2020, 1, 2)),
+        (5, "3", "A", "IC", "Invest Cont", datetime(2020, 4, 2)),
+        (6, "3", "A", "AO", "Adult Other", datetime(2020, 4, 2)),
+    ]
+    folder = tables(spark, scratch_dir, older, newer + newer, updates + updates)
+    got = reports.open_case_backlog(spark, folder, months=5).collect()
+    found = {(r.area, r.month.month): (r.n_open, r.n_open_year) for r in got}
+    # Filed on 1 March 2019: 366 days later, on the last of March 2020, it is closed; reopened in May.
+    assert [found["01", m] for m in range(1, 6)] == [(2, 0), (3, 0), (2, 0), (1, 0), (2, 1)]
+    assert [found["02", m] for m in range(1, 6)] == [(1, 0), (1, 0), (0, 0), (0, 0), (1, 1)]
