@@ -2,7 +2,9 @@
 
 An item of n words may differ from its copy in a text by up to k word edits.
 Cut into k + 1 pieces, at least one piece of it then stands in the text
-unchanged.  Exact hits of the pieces' first words are looked up in a hash table;
+unchanged.  Any cut will do, so items are cut where their pieces are rarest: words
+that thousands of items share lead to none of them.  Exact hits of the pieces are
+looked up in a hash table;
 around each hit Myers' bit-parallel algorithm, with words as its letters,
 computes the distance of the whole item.  In scripts written without spaces,
 every character counts as a word.
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.llm.text import documents, map_texts, plain_words
+from beatline.operators.storage import cut_lineage
 
 # Words of a piece that are looked up; a shorter piece is looked up whole.
 PIECE_WORDS = 4
+PIECES_PER_SECTION = 64
 # Share of an item's words that may be edited.
 MAX_ERRORS = 0.2
 # Items searched for in one pass over the corpus.
@@ -64,6 +68,29 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def rarest_starts(counts: np.ndarray, size: int, pieces: int) -> np.ndarray:
+    """Where to take `pieces` runs of `size` words that don't overlap and have the least total count.
+
+    counts: how often the run that begins at each word occurs.  Runs are chosen in
+    sections of up to PIECES_PER_SECTION pieces, which keeps long items cheap.
+    """
+    words, starts = len(counts) + size - 1, []
+    for first in range(0, pieces, PIECES_PER_SECTION):
+        n = min(PIECES_PER_SECTION, pieces - first)
+        at, end = words * first // pieces, words * (first + n) // pieces
+        slack = end - at - n * size
+        # Run j starts at at + j * size + shift, and shifts never fall from one run to the next.
+        costs = np.stack([counts[at + j * size : at + j * size + slack + 1] for j in range(n)])
+        for j in range(1, n):
+            costs[j] += np.minimum.accumulate(costs[j - 1])
+        shift, found = slack, []
+        for j in reversed(range(n)):
+            shift = int(np.argmin(costs[j, : shift + 1]))
+            found.append(at + j * size + shift)
+        starts += reversed(found)
+    return np.array(starts)
+
+
 class Items:
     """Benchmark items prepared for the search: pieces and a table of their hashes, by length looked up."""
 
@@ -73,17 +100,18 @@ class Items:
         self.budgets = [error_budget(len(w), max_errors) for w in self.words]
         self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
         self.tables: dict[int, np.ndarray] = {}
-        for k, (words, budget) in enumerate(zip(self.words, self.budgets)):
-            if not len(words):
-                continue
-            size = min(len(words) // (budget + 1), PIECE_WORDS)
-            if size not in self.tables:
-                self.pieces[size], self.tables[size] = defaultdict(list), np.zeros(1 << _TABLE_BITS, dtype=bool)
-            starts = [len(words) * p // (budget + 1) for p in range(budget + 1)]
-            runs = _runs(words, size)
-            for at in starts:
-                self.pieces[size][int(runs[at])].append((k, at))
-            self.tables[size][runs[starts] >> np.uint64(64 - _TABLE_BITS)] = True
+        sizes = [min(len(w) // (b + 1), PIECE_WORDS) for w, b in zip(self.words, self.budgets)]
+        for size in sorted(set(sizes) - {0}):
+            here = [k for k, s in enumerate(sizes) if s == size]
+            runs = [_runs(self.words[k], size) for k in here]
+            _, place, counts = np.unique(np.concatenate(runs), return_inverse=True, return_counts=True)
+            each = np.split(counts[place], np.cumsum([len(r) for r in runs])[:-1])
+            self.pieces[size], self.tables[size] = defaultdict(list), np.zeros(1 << _TABLE_BITS, dtype=bool)
+            for k, run, count in zip(here, runs, each):
+                starts = rarest_starts(count, size, self.budgets[k] + 1)
+                for at in starts.tolist():
+                    self.pieces[size][int(run[at])].append((k, at))
+                self.tables[size][run[starts] >> np.uint64(64 - _TABLE_BITS)] = True
 
     def hits(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item number, where it would start) for every piece that stands in a text."""
@@ -177,7 +205,8 @@ def find_leaks(
 
         return map_texts(docs, [id_col], text_col, [T.StructField("_found", T.ArrayType(kind))], work)
 
-    found = reduce(DataFrame.unionAll, [one_pass(n) for n in range(passes)])
+    # With several passes each is finished before the items of the next are fetched.
+    found = one_pass(0) if passes == 1 else reduce(DataFrame.unionAll, [cut_lineage(one_pass(n)) for n in range(passes)])
     return found.select(id_col, F.explode("_found").alias("_leak")).select(id_col, "_leak.*")
 
 

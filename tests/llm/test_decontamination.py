@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from beatline.llm import decontamination as leaks
@@ -69,6 +71,31 @@ def test_a_fifth_of_the_words_may_be_edited(n):
         assert [(k, edits) for k, edits, _ in leaks.find_items("so " + " ".join(copy) + " then", items)] == [(0, n // 5)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_items_are_cut_where_pieces_are_rarest(seed):
+    draw = random.Random(seed)
+    size, pieces = draw.randint(1, 4), draw.randint(1, 4)
+    counts = np.array([draw.randint(1, 9) for _ in range(size * pieces + draw.randint(0, 5) - size + 1)])
+    starts = leaks.rarest_starts(counts, size, pieces)
+    apart = [c for c in itertools.combinations(range(len(counts)), pieces) if all(b - a >= size for a, b in zip(c, c[1:]))]
+    assert tuple(starts) in apart
+    assert counts[starts].sum() == min(counts[list(c)].sum() for c in apart)
+
+
+def test_long_items_are_cut_in_sections():
+    starts = leaks.rarest_starts(np.ones(100_000 - 3, dtype=int), 4, 20_001)
+    assert len(starts) == 20_001 and (np.diff(starts) >= 4).all() and starts[-1] <= 100_000 - 4
+
+
+def test_a_shared_opening_leads_to_no_item():
+    opening = "which of these is".split()
+    texts = [" ".join(opening + [f"w{i}x{k}" for k in range(34)]) for i in range(5000)]
+    items = leaks.Items(list(enumerate(texts)))
+    words = leaks.split_words(" ".join(opening * 40))
+    assert len(list(items.hits(words))) == 0
+    assert [(k, edits) for k, edits, _ in leaks.find_items(texts[77], items)] == [(77, 0)]
+
+
 def test_short_items_and_scripts_without_spaces():
     """The items are made up for the test."""
     texts = ["Who knows?", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f", "\u0e40\u0e21\u0e37\u0e2d\u0e07\u0e2b\u0e25\u0e27\u0e07", "yes"]
