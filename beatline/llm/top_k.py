@@ -9,18 +9,19 @@ level by level; only the survivors' exact products are computed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
 # Segments per level, coarse to fine.
 LEVELS = (4, 16)
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 2048
+# Rows of a block, about: a task holds one block of queries and one of vectors.
+QUERY_BLOCK = 32768
+CANDIDATE_BLOCK = 8192
+# Queries compared at once; a vector is dropped when it falls short for all of them.
+BATCH = 128
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -32,13 +33,14 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(means + [r * p.std(axis=1) for r, p in zip(root, parts)], axis=1)
 
 
-def exact_products(candidates: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Integer inner products, in floating point only where that is exact."""
-    if np.abs(candidates).max(initial=0) * np.abs(query).max(initial=0) * len(query) < 2**53:
-        return (candidates @ query).astype(np.int64)
+def exact_products(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Integer inner products, a column for each query; in floating point only where that is exact."""
+    if np.abs(candidates).max(initial=0) * np.abs(queries).max(initial=0) * queries.shape[1] < 2**53:
+        return (candidates @ queries.T).astype(np.int64)
     limit = 2**63 - 1
-    whole = [int(x) for x in query]
-    return np.array([max(-limit, min(limit, sum(int(a) * b for a, b in zip(row, whole)))) for row in candidates])
+    left, right = ([[int(x) for x in row] for row in rows] for rows in (candidates, queries))
+    out = [[max(-limit, min(limit, sum(a * b for a, b in zip(row, query)))) for query in right] for row in left]
+    return np.array(out, dtype=np.int64).reshape(len(left), len(right))
 
 
 class Best:
@@ -54,16 +56,26 @@ class Best:
         levels = [segment_statistics(vectors, s) for s in LEVELS]
         # Rounding must never push a bound below the true product.
         slack = 1e-9 * np.linalg.norm(vectors, axis=1).max(initial=0)
-        for q, query in enumerate(self.vectors):
-            margin = slack * np.linalg.norm(query) + 1e-6
-            bound = levels[0] @ self.levels[0][q] + margin
-            if len(self.scores[q]) < self.k:
-                first = np.argpartition(-bound, min(self.k, len(bound) - 1))[: self.k + 1]
-                self._keep(q, ids[first], exact_products(vectors[first], query))
-            left = np.flatnonzero(bound >= self._floor(q))
+        for at in range(0, len(self.ids), BATCH):
+            batch = range(at, min(at + BATCH, len(self.ids)))
+            margin = slack * np.linalg.norm(self.vectors[at : at + BATCH], axis=1) + 1e-6
+            bound = levels[0] @ self.levels[0][at : at + BATCH].T + margin
+            if any(len(self.scores[q]) < self.k for q in batch):
+                most = min(self.k, len(bound) - 1)
+                self._compare(batch, ids, vectors, np.unique(np.argpartition(-bound, most, axis=0)[: most + 1]))
+            floor = np.array([self._floor(q) for q in batch])
+            left = np.flatnonzero((bound >= floor).any(axis=1))
             for mine, theirs in zip(self.levels[1:], levels[1:]):
-                left = left[theirs[left] @ mine[q] + margin >= self._floor(q)]
-            self._keep(q, ids[left], exact_products(vectors[left], query))
+                left = left[(theirs[left] @ mine[at : at + BATCH].T + margin >= floor).any(axis=1)]
+            self._compare(batch, ids, vectors, left)
+
+    def _compare(self, batch: range, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray) -> None:
+        """Keep the best of these rows for every query of the batch."""
+        products = exact_products(vectors[rows], self.vectors[batch.start : batch.stop])
+        for q, scores in zip(batch, products.T):
+            good = np.flatnonzero(scores >= self._floor(q))
+            if len(good):
+                self._keep(q, ids[rows[good]], scores[good])
 
     def _floor(self, q: int) -> float:
         return self.scores[q][-1] if len(self.scores[q]) == self.k else -np.inf
@@ -82,22 +94,14 @@ class Best:
         )
 
 
-def _blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """Pack vectors into blocks of about `rows`, one row each: its number, ids, vectors."""
-    n = vectors.count() // rows + 1
-    number = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n)).alias(name)
-    packed = vectors.groupBy(number).agg(F.collect_list(F.struct("vec_id", "embedding")).alias(f"{name}_rows"))
-    return packed, n
-
-
-def _numbers(blocks: int) -> Column:
-    """One row for each block of the other table."""
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))
+def _dealt(vectors: DataFrame, mine: str, blocks: int, other: str, copies: int) -> DataFrame:
+    """Deal vectors over blocks by their hash, with a copy for each block of the other table."""
+    block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias(mine)
+    return vectors.select("vec_id", "embedding", block, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
 
 
-def _matrix(rows: list) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.array([r["vec_id"] for r in rows], dtype=np.int64)
-    return ids, [np.floor(np.asarray(r["embedding"], dtype=np.float64) * SCALE) for r in rows]
+def _scaled(embeddings: pd.Series) -> list[np.ndarray]:
+    return [np.floor(np.asarray(v, dtype=np.float64) * SCALE) for v in embeddings]
 
 
 def _padded(vectors: list[np.ndarray], width: int) -> np.ndarray:
@@ -118,8 +122,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
     hundred million, count as the largest 64-bit number.  Empty tables give no
     rows; further columns are ignored.
 
-    Every pair of a query block and a vector block is a join key of its own, so
-    the work spreads over all tasks.  A task returns at most k rows per query.
+    Every pair of a query block and a vector block is a group of its own, so the
+    work spreads over all tasks.  Copies of blocks only ever travel between tasks:
+    a join could send all copies of the smaller table through the driver, since
+    Spark judges a table by its size before it is copied.  A task returns at most k
+    rows per query.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -127,32 +134,23 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
         bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
         return df.select("vec_id", "embedding").filter(x.isNotNull() & ~F.coalesce(bad, F.lit(True)))
 
-    asked, asked_blocks = _blocks(usable(queries), QUERY_BLOCK, "query_block")
-    held, held_blocks = _blocks(usable(vectors), CANDIDATE_BLOCK, "vector_block")
+    asked, held = usable(queries), usable(vectors)
+    asked_blocks, held_blocks = asked.count() // QUERY_BLOCK + 1, held.count() // CANDIDATE_BLOCK + 1
     # A fixed number of partitions: the blocks are small, but the work on a pair of them is not.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = held.withColumn("query_block", _numbers(asked_blocks)).repartition(parts, "query_block", "vector_block")
-    pairs = copies.sortWithinPartitions("query_block").join(
-        asked.withColumn("vector_block", _numbers(held_blocks)), ["query_block", "vector_block"]
-    )
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, best, width = None, None, 0
-        for frame in frames:
-            for row in frame.itertuples(index=False):
-                ids, found = _matrix(row.vector_block_rows)
-                query_ids, query_vectors = _matrix(row.query_block_rows)
-                longest = max(map(len, [*found, *query_vectors]))
-                if row.query_block != number or longest > width:
-                    if best:
-                        yield best.rows()
-                    number, width = row.query_block, max(longest, 1)
-                    best = Best(query_ids, _padded(query_vectors, width), k)
-                best.add(ids, _padded(found, width))
-        if best:
-            yield best.rows()
-
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
+    pair = ["query_block", "vector_block"]
+    asked = _dealt(asked, "query_block", asked_blocks, "vector_block", held_blocks).repartition(parts, *pair)
+    held = _dealt(held, "vector_block", held_blocks, "query_block", asked_blocks).repartition(parts, *pair)
+
+    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        query_vectors, found = _scaled(asked["embedding"]), _scaled(held["embedding"])
+        width = max(map(len, [*query_vectors, *found, [0]]))
+        best = Best(asked["vec_id"].to_numpy(), _padded(query_vectors, width), k)
+        if len(asked) and len(held):
+            best.add(held["vec_id"].to_numpy(), _padded(found, width))
+        return best.rows()
+
+    found = asked.groupBy(*pair).cogroup(held.groupBy(*pair)).applyInPandas(search, "query_id long, vec_id long, score long")
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", order).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -43,6 +43,15 @@ def test_matches_a_full_scan(spark, monkeypatch, block):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in got} == want and len(got) == len(want)
 
 
+def test_copies_of_blocks_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", 10)
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(400)], "vec_id long, embedding array<double>")
+    got = top_k.largest_products(vectors, vectors.filter("vec_id % 2 = 0"))
+    assert len(got.collect()) == 1000
+    assert "BroadcastExchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_and_huge_values(spark):
     rows = [(50, [3.0e9, 1.0]), (1, [4.0e9, -1.0]), (2, [1.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
