@@ -76,6 +76,15 @@ def test_near_repeats_equal_a_double_loop(spark, scratch_dir, lat):
     assert {r.crm_cd: r.n_reports for r in got} == {k: len({r[0] for r in rows if r[1] == k}) for k in want}
 
 
+def test_copies_of_places_do_not_pass_through_the_driver(spark):
+    made = [("A", date(2020, 1, 1 + i % 20), i / 999, 34.0, str(i), str(i)) for i in range(2000)]
+    places = spark.createDataFrame(made, "crm_cd string, day date, px double, py double, lo string, hi string")
+    spread = places.groupBy("crm_cd", "day", "px", "py").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    found = patterns.followed_places(spread, 14, 400.0)
+    assert found.collect()
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_gi_star_equals_a_double_loop(spark):
     draw = random.Random(2)
     cells = {(x, y): draw.randint(1, 50) for x in range(-4, 5) for y in range(6) if draw.random() < 0.6}
