@@ -196,6 +196,12 @@ def test_crime_series_equal_a_double_loop(spark, scratch_dir, lat, crowded):
     assert {(r.crm_cd, r.series_id, r.n_reports) for r in got} == want and len(got) == len(want)
 
 
+def test_few_copies_of_a_report_are_compared(spark):
+    cells = patterns._cells(F.col("x"), F.col("y"), 1000.0, 4, True)
+    points = spark.range(10_000).select((F.col("id") / 7001 - 118).alias("x"), (F.col("id") * 37 % 10_007 / 9000 + 34).alias("y"))
+    assert points.agg(F.avg(F.size(cells))).first()[0] < 2.5
+
+
 def test_no_crime_series_without_reports(spark, scratch_dir):
     assert patterns.crime_series(spark, tables(spark, scratch_dir, [])).collect() == []
 
