@@ -51,9 +51,7 @@ def age_band_counts(spark: SparkSession, sf_dir: str, phrase: str = ASSAULT_PHRA
     """Aggravated assaults by victim age band over both releases, identical rows once.
 
     Header rows never contain the phrase, so the de-duplicated union without
-    them gives the same rows.  When that union is computed here rather than
-    read from its stored copy, the phrase filter is pushed below the
-    whole-row de-duplication and only matching rows are shuffled.
+    them gives the same rows.
     """
     return _age_bands(clean_reports(spark, sf_dir), phrase)
 

@@ -30,7 +30,9 @@ from beatline.sources.files import read_csv_table, snake_case
 from beatline.sources.incidents import (
     INCIDENT_HEADER,
     SchemaMismatch,
+    compute_distinct_rows,
     distinct_reports,
+    distinct_rows,
     drop_header_rows,
     read_release_csv,
 )
@@ -192,3 +194,13 @@ def test_doubled_quotes_and_backslashes_in_csv(spark, tmp_path):
     (tmp_path / "t.csv").write_text('A B,c\n"say ""hi"", now",\\x\n"", pad \n')
     rows = [tuple(r) for r in read_csv_table(spark, str(tmp_path / "t.csv")).collect()]
     assert rows == [('say "hi", now', "\\x"), (None, " pad ")]
+
+
+def test_distinct_rows_move_only_the_columns_in_use(spark, sf001):
+    rows = distinct_rows(spark, sf001)
+    whole = compute_distinct_rows(spark, sf001)
+    assert rows.columns == whole.columns
+    assert rows.exceptAll(whole).isEmpty() and whole.exceptAll(rows).isEmpty()
+    plan = rows.groupBy("area_name").count()._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan[: plan.index("RepartitionByExpression")]
+    assert "first(area_name" in shuffled and "first(location" not in shuffled
