@@ -168,14 +168,22 @@ def new_station_sites(spark: SparkSession, sf_dir: str, picks: int = 5) -> DataF
     cells = [F.floor(F.col(c) * CELLS_PER_DEGREE).alias(name) for c, name in (("px", "cell_x"), ("py", "cell_y"))]
     sites = cut_lineage(points.select(*cells).distinct())
     n, left = points.agg(F.sum("n"), F.sum(F.col("n") * F.col("km"))).first()
+    savings = cut_lineage(site_savings(points, sites))
     chosen = []
     for pick in range(1, picks + 1):
-        best = site_savings(points, sites).orderBy(F.desc("saved"), "cell_x", "cell_y").first()
+        if chosen:
+            # Only reports that are nearer to the last choice change what a site saves.
+            way = haversine_km(F.col("px"), F.col("py"), *_middle(F.lit(best.cell_x), F.lit(best.cell_y)))
+            nearer = points.filter(way < F.col("km"))
+            before = site_savings(nearer, sites).withColumn("saved", -F.col("saved"))
+            after = site_savings(nearer.withColumn("km", way), sites)
+            changed = savings.unionByName(before).unionByName(after).groupBy("cell_x", "cell_y").agg(F.sum("saved").alias("saved"))
+            savings = cut_lineage(changed.filter("saved > 0"))
+            points = points.withColumn("km", F.least("km", way))
+        best = savings.orderBy(F.desc("saved"), "cell_x", "cell_y").first()
         if best is None:
             break
         saved = float(best.saved) / 1e9
         left -= saved
         chosen.append((pick, best.cell_x, best.cell_y, saved, left / n))
-        way = haversine_km(F.col("px"), F.col("py"), *_middle(F.lit(best.cell_x), F.lit(best.cell_y)))
-        points = points.withColumn("km", F.least("km", way))
     return spark.createDataFrame(chosen, "pick int, cell_x bigint, cell_y bigint, saved_km double, mean_km double")

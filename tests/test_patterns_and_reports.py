@@ -235,6 +235,16 @@ def test_station_sites_equal_a_full_search(spark, scratch_dir):
     assert [row.pick for row in got] == [1, 2, 3, 4, 5]
 
 
+def test_all_reports_meet_all_sites_only_once(spark, scratch_dir, monkeypatch):
+    sizes, savings = [], stations.site_savings
+    monkeypatch.setattr(stations, "site_savings", lambda points, sites: sizes.append(points.count()) or savings(points, sites))
+    made = [{"dr_no": str(i), "lat": str(34 + i / 64), "lon": str(-118 + i % 5 / 64)} for i in range(1, 60)]
+    folder = tables(spark, scratch_dir, made)
+    write_stations(spark, folder, [(-118.0, 34.0)])
+    assert len(stations.new_station_sites(spark, folder).collect()) == 5
+    assert len([n for n in sizes if n == 59]) == 1
+
+
 def test_equal_sites_go_by_cell_and_useless_ones_are_left_out(spark, scratch_dir):
     middles = [(10.5 / 64, 0.5 / 64), (-9.5 / 64, 0.5 / 64)]
     made = [dict(dr_no=str(i), lon=repr(x), lat=repr(y)) for i, (x, y) in enumerate(middles)]
