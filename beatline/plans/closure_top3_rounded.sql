@@ -3,15 +3,16 @@
 -- The set union keeps identical rows once; an occurrence stamp that is not a
 -- real `MM/dd/yyyy hh:mm:ss AM|PM` time gives a NULL year, which is ranked as
 -- a group of its own, where no case counts as closed.  Shares are rounded half up to two decimals before
--- ranking; ties go to the division name, ascending.  The union compares
--- whole rows as one struct value, which Spark aggregates much faster than 28
--- separate key columns.
+-- ranking; ties go to the division name, ascending.  Rows are equal where the
+-- digests of all their fields are, so whole rows need not be shuffled.
 WITH reports AS (
-    SELECT r.* FROM (
-        SELECT struct(*) AS r FROM incidents_2010s
-        UNION
-        SELECT struct(*) AS r FROM incidents_2020s
+    SELECT first(area_name) AS area_name, first(status_desc) AS status_desc, first(date_occ) AS date_occ
+    FROM (
+        SELECT sha2(to_json(struct(*)), 256) AS digest, area_name, status_desc, date_occ FROM incidents_2010s
+        UNION ALL
+        SELECT sha2(to_json(struct(*)), 256) AS digest, area_name, status_desc, date_occ FROM incidents_2020s
     )
+    GROUP BY digest
 ),
 stamped AS (
     SELECT

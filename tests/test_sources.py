@@ -204,3 +204,8 @@ def test_distinct_rows_move_only_the_columns_in_use(spark, sf001):
     plan = rows.groupBy("area_name").count()._jdf.queryExecution().optimizedPlan().toString()
     shuffled = plan[: plan.index("RepartitionByExpression")]
     assert "first(area_name" in shuffled and "first(location" not in shuffled
+
+
+def test_sql_ranking_groups_rows_by_digest(spark, sf001):
+    plan = questions.closure_top3_by_year_rounded(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [digest" in plan and "Aggregate [r#" not in plan
