@@ -4,10 +4,15 @@ Releases are applied in order; each application merges the release into the
 table by dr_no, so a report present in a newer release takes that release's
 version.  The table lives in versioned Parquet folders under one base folder:
 
-    base/state/{attempt}     the current rows after an application
-    base/versions/{attempt}  distinct full rows seen in the releases applied
+    base/state/{attempt}     the current table after an application: of each
+                             report, the columns people ask for
+    base/versions/{attempt}  every distinct full row of the release applied;
+                             `kept` marks the one that stands for its report
     base/applied/{k}-{release}@{attempt}  an empty marker per applied release
 
+Full rows are moved once, when their release is applied; later merges read
+and write only the few columns of the current table.
+
 A release is recorded as applied only after both folders of its attempt are
 written, so a stop at any point is repaired by re-running: an unrecorded
 attempt is never read, a new one is made from the last recorded version, and
@@ -19,20 +24,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.operators.storage import create_marker, fingerprint_work_dir, list_names
-from beatline.sources.incidents import (
-    INCIDENT_COLUMNS,
-    RELEASES,
-    distinct_reports,
-    drop_header_rows,
-    read_release,
-    release_path,
-)
+from beatline.sources.incidents import INCIDENT_COLUMNS, RELEASES, drop_header_rows, read_release, release_path
 
-STATE_COLUMNS = ["dr_no", "release", *[c for c in INCIDENT_COLUMNS if c != "dr_no"]]
+DETAILS = ["status_desc", "area_name", "crm_cd"]
 
 
 def _markers(spark: SparkSession, base: str) -> list[tuple[str, str]]:
@@ -49,11 +47,20 @@ def applied_releases(spark: SparkSession, base: str) -> list[str]:
     return [tag for tag, _ in _markers(spark, base)]
 
 
-def _one_version_per_report(rows: DataFrame, tag: str) -> DataFrame:
-    """One version of each report number: the largest full row, a fixed choice."""
+def release_versions(rows: DataFrame) -> DataFrame:
+    """The distinct full rows of one release, with `version` and `kept`.
+
+    `version` is a hash that tells the rows of one report number apart; `kept` is
+    true for the largest of them, a fixed choice.  Rows are shuffled once, as
+    JSON text, which takes little more than half the room of 28 columns.
+    """
     others = [c for c in INCIDENT_COLUMNS if c != "dr_no"]
-    best = rows.groupBy("dr_no").agg(F.max(F.struct(*others)).alias("_v"))
-    return best.select("dr_no", F.lit(tag).alias("release"), *[F.col(f"_v.{c}").alias(c) for c in others])
+    packed = drop_header_rows(rows).select("dr_no", F.to_json(F.array(*others)).alias("_row"))
+    found = packed.repartition("dr_no").groupBy("dr_no", "_row").agg(F.xxhash64("_row").alias("version"))
+    values = found.withColumn("_row", F.from_json("_row", "array<string>"))
+    first = Window.partitionBy("dr_no").orderBy(F.desc("_row"))
+    kept = values.withColumn("kept", F.row_number().over(first) == 1)
+    return kept.select("dr_no", *[F.col("_row")[i].alias(c) for i, c in enumerate(others)], "version", "kept")
 
 
 def apply_release(spark: SparkSession, base: str, tag: str, rows: DataFrame) -> bool:
@@ -63,20 +70,19 @@ def apply_release(spark: SparkSession, base: str, tag: str, rows: DataFrame) ->
         return False
     k = len(markers)
     attempt = uuid.uuid4().hex
-    incoming = distinct_reports(drop_header_rows(rows))
-    chosen = _one_version_per_report(incoming, tag)
-    if k == 0:
-        state = chosen
-        versions = incoming
-    else:
-        last = markers[-1][1]
-        old_state = spark.read.parquet(f"{base}/state/{last}")
-        old_versions = spark.read.parquet(f"{base}/versions/{last}")
-        kept = old_state.join(chosen.select("dr_no"), "dr_no", "left_anti")
-        state = kept.unionByName(chosen)
-        versions = distinct_reports(old_versions.unionByName(incoming))
-    state.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(f"{base}/state/{attempt}")
-    versions.select(*INCIDENT_COLUMNS).write.mode("errorifexists").parquet(f"{base}/versions/{attempt}")
+    release_versions(rows).write.mode("errorifexists").parquet(f"{base}/versions/{attempt}")
+    incoming = spark.read.parquet(f"{base}/versions/{attempt}").select(
+        "dr_no",
+        F.when(F.col("kept"), F.struct(F.lit(k).alias("k"), F.lit(tag).alias("release"), *DETAILS)).alias("current"),
+        F.array("version").alias("versions"),
+    )
+    if k:
+        incoming = spark.read.parquet(f"{base}/state/{markers[-1][1]}").unionByName(incoming)
+    # The newest release has the largest k, so its version is the current one.
+    state = incoming.repartition("dr_no").groupBy("dr_no").agg(
+        F.max("current").alias("current"), F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions")
+    )
+    state.write.mode("errorifexists").parquet(f"{base}/state/{attempt}")
     create_marker(spark, f"{base}/applied/{k + 1:04d}-{tag}@{attempt}")
     return True
 
@@ -86,14 +92,9 @@ def current_reports(spark: SparkSession, base: str) -> DataFrame:
     markers = _markers(spark, base)
     if not markers:
         raise FileNotFoundError(f"no release applied at {base}")
-    last = markers[-1][1]
-    state = spark.read.parquet(f"{base}/state/{last}")
-    n_versions = spark.read.parquet(f"{base}/versions/{last}").groupBy("dr_no").agg(
-        F.count(F.lit(1)).alias("n_versions")
-    )
-    return state.join(n_versions, "dr_no").select(
-        "dr_no", "release", "n_versions", "status_desc", "area_name", "crm_cd"
-    )
+    state = spark.read.parquet(f"{base}/state/{markers[-1][1]}").filter(F.col("dr_no").isNotNull())
+    n_versions = F.size("versions").cast("bigint").alias("n_versions")
+    return state.select("dr_no", "current.release", n_versions, *[f"current.{c}" for c in DETAILS])
 
 
 def current_report_upsert(spark: SparkSession, sf_dir: str, base: str | None = None) -> DataFrame:

@@ -118,6 +118,23 @@ def test_upsert_keeps_newest_release_and_ignores_reapplication(spark, tiny, scra
     assert again.exceptAll(current).count() == 0 and current.exceptAll(again).count() == 0
 
 
+def test_upsert_moves_full_rows_only_with_their_own_release(spark, scratch_dir):
+    def release(*reports):
+        """Made-up reports: number, status and street; all other fields are null."""
+        rows = spark.createDataFrame(reports, "dr_no string, status_desc string, location string")
+        return rows.select(*[c if c in rows.columns else F.lit(None).cast("string").alias(c) for c in INCIDENT_COLUMNS])
+
+    base = os.path.join(scratch_dir, "current")
+    older = release(("1", "Open", 'A "St"'), ("1", "Open", 'A "St"'), ("1", "Shut", None), ("2", "Open", ""), ("3", "Open", "C"))
+    newer = release(("2", "Open", None), ("3", "Open", "C"), ("4", None, "D"), (None, "Open", "E"))
+    assert upsert.apply_release(spark, base, "old", older) and upsert.apply_release(spark, base, "new", newer)
+    got = {r.dr_no: (r.release, r.n_versions, r.status_desc) for r in upsert.current_reports(spark, base).collect()}
+    assert got == {"1": ("old", 2, "Shut"), "2": ("new", 2, "Open"), "3": ("new", 1, "Open"), "4": ("new", 1, None)}
+    for part, rows in zip(upsert._markers(spark, base), (older, newer)):
+        stored = spark.read.parquet(f"{base}/versions/{part[1]}").select(*INCIDENT_COLUMNS)
+        assert stored.exceptAll(rows.distinct()).count() == 0 and stored.count() == rows.distinct().count()
+
+
 def test_merged_copy_is_complete_and_rerunnable(spark, tiny, scratch_dir):
     out = os.path.join(scratch_dir, "merged")
     first = releases.incident_release_merge(spark, tiny, out)
