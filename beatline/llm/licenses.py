@@ -8,14 +8,16 @@ of these families' templates are looked up, also across line breaks, and the
 classifier has the last word on each stretch.
 
 It learns families from varied forms of the templates below, and `unknown` from
-passages of the corpus and from notices of licences that don't exist.  How sure
-it must be is set on further passages of the corpus, so that ordinary text
-almost never passes.
+every passage of the corpus and from notices of licences that don't exist.  How
+sure it must be is set on every passage as well, so that ordinary text almost
+never passes.
 """
 
 from __future__ import annotations
 
 import random
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -25,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatline.llm.text import bounded_sample, documents, map_texts, plain_bytes, shingle_hashes, word_hashes
+from beatline.llm.text import documents, map_texts, plain_bytes, shingle_hashes, word_hashes
+from beatline.operators.storage import cut_lineage
 
 # Names of each family, as they stand behind "licensed under the" and the like.
 NAMES = {
@@ -103,12 +106,14 @@ BUCKETS_LOG2 = 20
 VARIANTS = 160
 # Passages that the classifier judges, in words; the next one begins half a passage on.
 PASSAGE = 48
-# Documents that `unknown` is learned from, and passages taken from them.
-SAMPLE_DOCS = 1_000
-SAMPLE_PASSAGES = 3_000
-PASSAGES_PER_TEXT = 50
+# What all ordinary passages together count for, in made-up notices.
+ORDINARY = 1_500
+# Kinds of passages that one task goes through in each step of the training.
+TASK_ROWS = 100_000
 # Share of ordinary passages that may pass the classifier.
 FALSE_ALARMS = 0.001
+# Steps in which the lead is set, for each unit of the score, and the highest lead.
+LEAD_STEPS, MOST_LEAD = 100, 100
 # Share of a template's word pairs that must be in a statement.
 CONFIRMED = 0.7
 # Words a statement may span, as a multiple of its template's words.
@@ -130,13 +135,6 @@ def _buckets(words: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def likeness(words: np.ndarray) -> float:
-    """Largest share of any template's word pairs found in a sequence of words."""
-    pairs, _, templates = _pair_table()
-    present = np.isin(pairs, shingle_hashes(words, 2))
-    return max(float(present[wanted].mean()) for _, wanted in templates) if present.any() else 0.0
-
-
 @lru_cache(maxsize=1)
 def _template_pairs() -> dict[str, list[np.ndarray]]:
     return {f: [np.unique(shingle_hashes(word_hashes(plain_bytes(t)), 2)) for t in ts] for f, ts in TEMPLATES.items()}
@@ -292,76 +290,162 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
     return words[real], (np.cumsum(~real) - 1)[real]
 
 
-def variants(ordinary: list[str]) -> list[tuple[str, int]]:
-    """Templates with words left out, inside ordinary text, and notices that belong to no family: text and class."""
+def variants() -> list[tuple[str, float, int]]:
+    """Templates and notices that belong to no family: text, share of a passage around it, and class."""
     draw = random.Random(7)
-    around = [p.split() for p in ordinary] or [["note"]]
 
-    def framed(notice: str) -> str:
-        words = draw.choice(around)
-        room = draw.choice([0, 0.3, 1]) * max(PASSAGE - len(notice.split()), 0)
-        before = int(room * draw.random())
-        return " ".join([*words[:before], notice, *words[before : int(room)]])
+    def framed(notice: str, family: int) -> tuple[str, float, int]:
+        return notice, draw.choice([0, 0.3, 1]) * max(1 - len(notice.split()) / PASSAGE, 0), family
 
     def name() -> str:
-        letters = draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9))
-        return draw.choice(["".join(letters), *draw.choice(around)[:3]])
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(3, 9)))
 
-    out = [(framed(t), 0) for t in NEAR_MISSES for _ in range(VARIANTS // 8)]
-    out += [(framed(t.format(name())), 0) for t in ALIEN for _ in range(VARIANTS // 2)]
+    out = [framed(t, 0) for t in NEAR_MISSES for _ in range(VARIANTS // 8)]
+    out += [framed(t.format(name()), 0) for t in ALIEN for _ in range(VARIANTS // 2)]
     for family, templates in TEMPLATES.items():
-        for k in range(VARIANTS):
-            out.append((framed(templates[k % len(templates)]), FAMILIES.index(family)))
+        out += [framed(templates[k % len(templates)], FAMILIES.index(family)) for k in range(VARIANTS)]
     return out
 
 
-def fit(texts: list[str], steps: int = 80) -> LicenceModel:
-    """Train on the template variants and on ordinary passages, half of which set the lead."""
-    ordinary = [p for p in texts if plain_bytes(p).strip() and likeness(word_hashes(plain_bytes(p))) < 0.5]
-    kept, learned = ordinary[::2], variants(ordinary[1::2]) + [(p, 0) for p in ordinary[1::2]]
+@lru_cache(maxsize=1)
+def _template_shares() -> np.ndarray:
+    """What each feature adds to the share of each template's word pairs."""
+    numbers, size = _features()
+    pairs = [np.unique(numbers[_buckets(word_hashes(plain_bytes(t)))[0]]) for ts in TEMPLATES.values() for t in ts]
+    shares = np.zeros((size, len(pairs)))
+    for k, found in enumerate(p for p in pairs if len(p)):
+        shares[found, k] = 1 / len(found)
+    return shares
+
+
+@lru_cache(maxsize=1 << 16)
+def _ordinary(features: tuple[int, ...]) -> bool:
+    """False where half of a template's word pairs are there: the passage may be a notice."""
+    return not features or _template_shares()[list(set(features))].sum(axis=0).max() < 0.5
+
+
+def ordinary_passages(text: str | None) -> Counter[tuple[int, ...]]:
+    """How many ordinary passages of a whole text hold the same features, for each set of them."""
+    words, lines = _words(text or "")
+    starts, ends = passages(lines)
+    held: list[list[int]] = [[] for _ in starts]
+    for n, found in enumerate(_buckets(words), 1):
+        number = _features()[0][found]
+        at = np.flatnonzero(number)
+        number = number[at].tolist()
+        first, last = np.searchsorted(at, starts), np.searchsorted(at, np.maximum(ends - n, starts))
+        for k in np.flatnonzero(last > first).tolist():
+            held[k] += number[first[k] : last[k]]
+    counts = Counter(tuple(sorted(h)) for h in held)
+    return Counter({features: n for features, n in counts.items() if _ordinary(features)})
+
+
+@dataclass
+class Passages:
+    """Ordinary passages by their features: the row and number of each feature, and passages in each row."""
+
+    row: np.ndarray
+    feature: np.ndarray
+    counts: np.ndarray
+
+    def scores(self, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        each = [np.bincount(self.row, w[self.feature], len(self.counts)) for w in weights.T]
+        return np.stack(each, axis=1) + bias
+
+    def sums(self, values: np.ndarray, size: int) -> np.ndarray:
+        """Sum the rows' values for each feature; the last line sums all rows."""
+        each = [np.bincount(self.feature, v[self.row], size) for v in values.T]
+        return np.vstack([np.stack(each, axis=1), values.sum(axis=0)])
+
+
+# Sums what a function makes of each part of the ordinary passages: (function, shape of its result).
+Total = Callable[[Callable[[Passages], np.ndarray], tuple[int, ...]], np.ndarray]
+
+
+def _chances(scores: np.ndarray) -> np.ndarray:
+    chance = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return chance / chance.sum(axis=1, keepdims=True)
+
+
+def learn(total: Total, steps: int = 80) -> LicenceModel:
+    """Train on the template variants and on all ordinary passages, which also set the lead."""
     numbers, size = _features()
-    rows = [numbers[np.concatenate(_buckets(word_hashes(plain_bytes(t))))] for t, _ in learned]
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column = np.concatenate(rows)
-    row, column = row[column > 0], column[column > 0]
-    truth = np.eye(len(FAMILIES))[[k for _, k in learned]]
-    share = truth / truth.sum(axis=0).clip(1)
-    balance = share.sum(axis=1, keepdims=True) / len(FAMILIES)
-    weights, bias = np.zeros((size, len(FAMILIES))), np.zeros(len(FAMILIES))
+    many = len(FAMILIES)
+    usual = total(lambda p: p.sums(p.counts[:, None], size), (size + 1, 1))[:, 0]
+    n, usual = usual[-1], usual[:-1] / max(usual[-1], 1)
+    texts, room, classes = zip(*variants())
+    # Ordinary text around a notice adds what it holds on average.
+    made = np.outer(room, usual)
+    for k, text in enumerate(texts):
+        np.add.at(made[k], numbers[np.concatenate(_buckets(word_hashes(plain_bytes(text))))], 1)
+    made[:, 0] = 0
+    truth = np.eye(many)[list(classes)]
+    sizes = truth.sum(axis=0) + np.eye(many)[0] * (ORDINARY if n else 0)
+    balance = (truth / sizes).sum(axis=1, keepdims=True) / many
+    each = ORDINARY / max(n, 1) / sizes[0] / many
+    weights, bias = np.zeros((size, many)), np.zeros(many)
     squares = np.full_like(weights, 1e-8)
     for _ in range(steps):
-        scores = np.stack([np.bincount(row, weights[column, k], len(rows)) for k in range(len(FAMILIES))], axis=1) + bias
-        chance = np.exp(scores - scores.max(axis=1, keepdims=True))
-        wrong = (truth - chance / chance.sum(axis=1, keepdims=True)) * balance
-        slope = np.stack([np.bincount(column, wrong[row, k], size) for k in range(len(FAMILIES))], axis=1)
-        slope -= 1e-5 * weights
-        squares += slope**2
-        weights += 0.1 * slope / np.sqrt(squares)
-        bias += 0.5 * wrong.sum(axis=0)
+
+        def ordinary_slope(p: Passages, weights: np.ndarray = weights, bias: np.ndarray = bias) -> np.ndarray:
+            return p.sums((np.eye(many)[0] - _chances(p.scores(weights, bias))) * p.counts[:, None] * each, size)
+
+        wrong = (truth - _chances(made @ weights + bias)) * balance
+        slope = np.vstack([made.T @ wrong, wrong.sum(axis=0)]) + total(ordinary_slope, (size + 1, many))
+        change = slope[:-1] - 1e-5 * weights
+        squares = squares + change**2
+        weights = weights + 0.1 * change / np.sqrt(squares)
+        bias = bias + 0.5 * slope[-1]
     weights[0] = 0
     model = LicenceModel(weights.astype(np.float32), bias.astype(np.float32))
-    scores = [model.scores(word_hashes(plain_bytes(p))) for p in kept]
-    model.lead = max(0.0, float(np.quantile([s[1:].max() - s[0] for s in scores], 1 - FALSE_ALARMS))) if scores else 0.0
+
+    def leads(p: Passages) -> np.ndarray:
+        scores = p.scores(weights, bias)
+        step = np.ceil((scores[:, 1:].max(axis=1) - scores[:, 0]) * LEAD_STEPS).clip(0, LEAD_STEPS * MOST_LEAD)
+        return np.bincount(step.astype(int), p.counts, LEAD_STEPS * MOST_LEAD + 1)
+
+    # The smallest lead that no more than the allowed share of all passages exceeds.
+    passed = np.cumsum(total(leads, (LEAD_STEPS * MOST_LEAD + 1,)))
+    model.lead = float(np.searchsorted(passed, (1 - FALSE_ALARMS) * n)) / LEAD_STEPS
     return model
 
 
-def _cut(text: str | None) -> list[str]:
-    """Passages spread over a whole text."""
-    words = (text or "").split()
-    starts = range(0, len(words), PASSAGE)
-    return [" ".join(words[a : a + PASSAGE]) for a in starts[:: len(starts) // PASSAGES_PER_TEXT + 1]]
+def _passages(features: pa.ListArray, counts: pa.Array) -> Passages:
+    sizes = np.diff(features.offsets.to_numpy())
+    return Passages(np.repeat(np.arange(len(sizes)), sizes), features.flatten().to_numpy(), counts.to_numpy().astype(float))
+
+
+def fit(texts: list[str]) -> LicenceModel:
+    """Learn from texts at hand."""
+    found = sum((ordinary_passages(t) for t in texts), Counter())
+    rows = _passages(pa.array(list(found), type=pa.list_(pa.int32())), pa.array(list(found.values()), type=pa.int64()))
+    return learn(lambda part, shape: part(rows))
+
 
+def train(docs: DataFrame, text_col: str = "text") -> LicenceModel:
+    """Learn from every passage of the corpus.
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
-    """Fit with at most SAMPLE_PASSAGES passages from about SAMPLE_DOCS documents of the corpus."""
-    sample = bounded_sample(docs.select(id_col, text_col), id_col, SAMPLE_DOCS)
+    Passages with the same features become one row with their number.  Each step of
+    the training sums over these rows where they lie; only the sums reach the driver.
+    """
+    kind = pa.list_(pa.struct([("features", pa.list_(pa.int32())), ("n", pa.int64())]))
 
     def work(texts: list[str | None]) -> list[pa.Array]:
-        return [pa.array([_cut(t) for t in texts], type=pa.list_(pa.string()))]
+        return [pa.array([[{"features": f, "n": n} for f, n in ordinary_passages(t).items()] for t in texts], type=kind)]
+
+    found = T.StructField("found", T.DataType.fromDDL("array<struct<features:array<int>,n:bigint>>"))
+    each = map_texts(docs.select(text_col), [], text_col, [found], work).select(F.inline("found"))
+    rows = cut_lineage(each.groupBy("features").agg(F.sum("n").alias("n")))
+    rows = cut_lineage(rows.repartition(1 + rows.count() // TASK_ROWS))
+
+    def total(part: Callable[[Passages], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((part(_passages(*b.columns)) for b in batches if b.num_rows), np.zeros(shape))
+            yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], type=pa.binary())], ["sums"])
+
+        return sum((np.frombuffer(r.sums).reshape(shape) for r in rows.mapInArrow(run, "sums binary").collect()), np.zeros(shape))
 
-    cut = map_texts(sample, [], text_col, [T.StructField("parts", T.ArrayType(T.StringType()))], work)
-    parts = cut.select(F.explode("parts").alias("part")).distinct()
-    return fit([r.part for r in parts.orderBy(F.xxhash64("part"), "part").limit(SAMPLE_PASSAGES).collect()])
+    return learn(total)
 
 
 def find_licences(
@@ -375,7 +459,7 @@ def find_licences(
     gives no rows; repeated rows are searched each.  Without a `model` one is
     trained on the corpus.
     """
-    model = model or train(docs, id_col, text_col)
+    model = model or train(docs, text_col)
 
     def work(texts: list[str | None]) -> list[pa.Array]:
         names = ["paragraph", "family", "probability", "similarity"]

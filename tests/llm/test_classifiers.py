@@ -155,6 +155,24 @@ def test_families_are_not_mistaken(licence_model, notice, family):
         assert {f for _, f, *_ in licence_model.find(text)} == ({family} if family else set())
 
 
+def test_licence_model_learns_from_every_text(spark):
+    rng = np.random.default_rng(8)
+    words = ["river", "stone", "under", "the", "terms", "of", "general", "public", "to", "use", "work", "is"]
+    texts = [" ".join(rng.choice(words, 60)) for _ in range(1500)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string")
+    whole, learned = licenses.fit(texts), licenses.train(rows)
+    assert np.allclose(learned.weights, whole.weights, atol=1e-3) and abs(learned.lead - whole.lead) < 0.02
+    leads = []
+    for text in texts:
+        found, lines = licenses._words(text)
+        for a, b in zip(*licenses.passages(lines)):
+            features = licenses._features()[0][np.concatenate(licenses._buckets(found[a:b]))]
+            if licenses._ordinary(tuple(features[features > 0].tolist())):
+                scores = learned.scores(found[a:b])
+                leads.append(scores[1:].max() - scores[0])
+    assert len(leads) > 1500 and np.mean(np.array(leads) > learned.lead + 1e-3) <= licenses.FALSE_ALARMS
+
+
 def test_document_licences(spark, sf01):
     phrases = {"Apache": "Apache License", "GPL": "GNU General Public", "MIT": "MIT License", "CC-BY-NC": "CC BY-NC"}
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf01}/documents.parquet").collect()}
